@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -41,3 +41,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/solvolt-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and cut its lineage.
+
+    Jobs that reuse one table many times (model fits, cross-validation folds)
+    read it back from reliable storage instead of recomputing a long plan, and
+    a lost executor costs a re-read rather than a rebuild.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/lineage")
+    return df.checkpoint(eager=True)

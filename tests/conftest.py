@@ -42,6 +42,7 @@ def sf_medium(data_root: Path) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    folder = tempfile.mkdtemp(prefix="solvolt-tests-")
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("solvolt-tests")
@@ -49,13 +50,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", folder)
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="solvolt-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     from solvolt.session import configure
 
     configure(session)
