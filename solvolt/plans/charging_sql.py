@@ -49,3 +49,18 @@ SELECT session_id, seq, time_s, CASE WHEN raw_dt <= 0 THEN 0.01 ELSE raw_dt END
 PERIODIC_SNAPSHOT_KEYS = f"""WITH {DEDUPED_SAMPLES}
 SELECT session_id, CAST(floor(time_s / 60) AS BIGINT) AS minute, min(seq) AS seq
 FROM samples GROUP BY session_id, floor(time_s / 60)"""
+
+
+# One sample per session and UTC minute of ts: the lowest seq's values.
+STREAM_SNAPSHOT = """
+SELECT session_id,
+       date_trunc('minute', ts) AS window_start,
+       min(seq) AS seq,
+       arg_min(ts, seq) AS ts,
+       arg_min(voltage_v, seq) AS voltage_v,
+       arg_min(current_a, seq) AS current_a,
+       arg_min(temp_c, seq) AS temp_c,
+       arg_min(pwm, seq) AS pwm
+FROM charge_log
+GROUP BY 1, 2
+"""
