@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from solvolt.functions import battery as bat
-from solvolt.operators.clamped import estimate_session
+from solvolt.operators.clamped import apply_chunk, chain_starts, summarise_chunk
 
 KEYS = ["session_id"]
 SAMPLE_VALUES = ["charger_id", "ts", "time_s", "voltage_v", "current_a", "temp_c", "pwm", "soc", "received_at"]
@@ -107,19 +107,46 @@ def add_estimated_soc(df: DataFrame) -> DataFrame:
 
     Sessions whose steps never discharge take the exact window form
     ``min(1, soc0 + running sum)``, inside whole-stage codegen. Sessions with a
-    negative step go to a grouped pandas function per session; the input is
-    already partitioned by session, so that adds no shuffle.
+    negative step use :func:`clamped_soc`, which never holds more than one
+    chunk of a session in a Python task.
     """
     flagged = df.withColumn("_discharges", F.max(F.col("delta") < 0.0).over(_whole()))
     charging = flagged.where(~F.col("_discharges")).withColumn(
         "estimated_soc", F.least(F.lit(1.0), F.col("soc0") + F.sum("delta").over(_running()))
     )
-    signed = flagged.where(F.col("_discharges"))
-    schema = StructType(signed.schema.fields + [StructField("estimated_soc", DoubleType())])
-    counted = signed.groupBy(*KEYS).applyInPandas(estimate_session, schema)
+    counted = clamped_soc(flagged.where(F.col("_discharges")))
     return charging.unionByName(counted).drop("_discharges")
 
 
+CHUNK_ROWS = 8192
+
+
+def clamped_soc(df: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Clamped running sum of ``delta`` from ``soc0`` per session, as a scan over bounded chunks.
+
+    A clamped step composes with the next into a clamp of the same form, so
+    each chunk of ``chunk_rows`` samples is summarised by three numbers, the
+    summaries of a session are chained in order to give every chunk its
+    entering value (one small row per chunk), and each chunk is replayed from
+    that value. No task ever holds more than one chunk of samples, however
+    large a session grows.
+    """
+    chunked = df.withColumn(
+        "_chunk", F.floor((F.row_number().over(_ordered()) - 1) / chunk_rows).cast("long")
+    )
+    summaries = chunked.select("session_id", "_chunk", "seq", "delta", "soc0").groupBy("session_id", "_chunk").applyInPandas(
+        summarise_chunk,
+        "session_id long, _chunk long, soc0 double, shift double, lo double, hi double",
+    )
+    starts = summaries.groupBy("session_id").applyInPandas(
+        chain_starts, "session_id long, _chunk long, _start double"
+    )
+    with_start = chunked.join(starts, ["session_id", "_chunk"])
+    schema = StructType(with_start.schema.fields + [StructField("estimated_soc", DoubleType())])
+    counted = with_start.groupBy("session_id", "_chunk").applyInPandas(apply_chunk, schema)
+    return counted.drop("_chunk", "_start")
+
+
 def add_phases(df: DataFrame) -> DataFrame:
     """Label each sample IDLE, CHARGING_CC, TRANSITION, CHARGING_CV or FULL.
 

@@ -110,3 +110,19 @@ def test_session_summary_agrees_with_chargers(spark, sf_medium):
     for c in ["thermal_violations", "taper_violations", "slew_violations"]:
         assert sessions[c].sum() == chargers[c].sum()
     assert len(sessions) == chargers["sessions"].sum()
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 3, 50])
+def test_chunked_clamp_scan_matches_one_pass(spark, chunk_rows):
+    from solvolt.operators import telemetry as tel
+
+    rng = np.random.default_rng(chunk_rows)
+    rows = []
+    for sid, n, start in [(1, 400, 0.3), (2, 17, 0.95), (3, 1, 0.0)]:
+        steps = rng.normal(0.0, 0.1, n)
+        rows += [(sid, k, float(steps[k]), start) for k in range(n)]
+    df = spark.createDataFrame(rows, "session_id long, seq long, delta double, soc0 double")
+    got = tel.clamped_soc(df, chunk_rows).toPandas().sort_values(["session_id", "seq"])
+    for sid, g in got.groupby("session_id"):
+        want = loop_clamp(float(g["soc0"].iloc[0]), g["delta"].tolist())
+        assert np.allclose(g["estimated_soc"].to_numpy(), want, rtol=0, atol=1e-9)
