@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the charging jobs SQL can state directly.
+"""SQL (DuckDB dialect) stating what the charging jobs compute, where SQL can say it directly.
 
 The clamped state-of-charge recursion and the phase rules are checked against
 a sample-by-sample replay in the tests instead.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the solar jobs.
+"""SQL (DuckDB dialect) stating what the solar jobs compute.
 
 Each constant states, over the stored tables registered as views under their
 own names, what the job of the same name returns. The tests run both and

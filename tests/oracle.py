@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the stored tables and compare with Spark results."""
+"""Run the jobs' SQL statements in DuckDB over the stored tables and compare with Spark results."""
 
 from __future__ import annotations
 

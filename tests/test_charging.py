@@ -1,4 +1,4 @@
-"""Charging jobs against reference SQL and a sample-by-sample replay of the rules."""
+"""Charging jobs against their SQL statements and a sample-by-sample replay of the rules."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Solar jobs against their reference SQL at the small and medium scales."""
+"""Solar jobs against their SQL statements at the small and medium scales."""
 
 from __future__ import annotations
 
