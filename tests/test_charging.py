@@ -50,7 +50,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,job,query,keys", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, sf_medium, name, job, query, keys):
+def test_matches_sql_statement(spark, sf_medium, name, job, query, keys):
     assert_same(job(spark, sf_medium), duck(query, sf_medium), keys)
 
 

@@ -43,5 +43,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query,keys", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_medium, name, job, query, keys):
+def test_matches_sql_statement(spark, sf_medium, name, job, query, keys):
     assert_same(job(spark, sf_medium), duck(query, sf_medium), keys, rel=1e-9, abs_=1e-9)
