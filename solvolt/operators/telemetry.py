@@ -56,11 +56,11 @@ def resend_report(log: DataFrame) -> DataFrame:
     )
 
 
-def _session_settings(sessions: DataFrame) -> DataFrame:
+def session_settings(sessions: DataFrame) -> DataFrame:
     return sessions.dropDuplicates(KEYS).select(*KEYS, *SETTINGS, F.lit(True).alias("has_profile"))
 
 
-def _with_defaults(df: DataFrame) -> DataFrame:
+def with_defaults(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "target_soc": F.coalesce(F.col("target_soc"), F.lit(bat.DEFAULT_TARGET_SOC)),
@@ -75,7 +75,7 @@ def _with_defaults(df: DataFrame) -> DataFrame:
 def session_profiles(samples: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per logged session with its settings, defaults filled in."""
     ids = samples.select(*KEYS).distinct()
-    return _with_defaults(ids.join(_session_settings(sessions), KEYS, "left"))
+    return with_defaults(ids.join(session_settings(sessions), KEYS, "left"))
 
 
 def attach_settings(samples: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def attach_settings(samples: DataFrame, sessions: DataFrame) -> DataFrame:
     broadcasts it when measured small and otherwise shuffles both sides on
     ``session_id``, the partitioning the per-session windows need next.
     """
-    return _with_defaults(samples.join(_session_settings(sessions), KEYS, "left"))
+    return with_defaults(samples.join(session_settings(sessions), KEYS, "left"))
 
 
 def add_interval_and_ocv(df: DataFrame) -> DataFrame:
