@@ -8,10 +8,10 @@ share elements. Sets that agree in a whole band of registers meet in a bucket.
 For a pair that met, the likelihood of all its registers together rules out
 what is clearly no duplicate, and the rest is compared shingle by shingle.
 
-A bucket is never gathered. Its rows lie sorted by their next registers, over as
-many tasks as needed, and each row meets its neighbours and the most copied text
-of the bucket. Further searches in other orders compare only rows that are not
-connected yet, until a search finds no new link.
+A bucket is never gathered: its rows lie sorted over as many tasks as needed. Each
+row first meets the most copied text of its bucket. Further searches sort buckets
+by other registers and compare neighbours that are not connected yet, until a
+search finds no new link.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvolt.llm.storage import stored
@@ -36,7 +36,10 @@ BASE = 1.001
 RATE = 20.0
 #: Rows compared with each row of a bucket: all in buckets up to WHOLE rows, else the nearest NEIGHBOURS on either side.
 WHOLE = 16
-NEIGHBOURS = 4
+NEIGHBOURS = 2
+#: Bits of the bitmap that picks the texts worth shuffling: 8 MB at any corpus size.
+PICKED_BITS = 1 << 26
+BITMAP_BITS = 1 << 15
 #: A pair is ruled out if its registers are exp(-12) times as likely at the least similarity as at their best one.
 RULED_OUT = 12.0
 
@@ -91,43 +94,61 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_a long, set_b long, registers binary")
 
 
-def _meetings(nodes: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs (a, b) of unconnected nodes that meet in a bucket; ``turn`` chooses the order inside buckets."""
+def _bucket_rows(nodes: DataFrame, *columns: Column | str) -> DataFrame:
+    """A row per node and band: the bucket that its registers fall into, and the given columns, which may use ``band``."""
     width = 2 * BAND_REGISTERS
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    next_registers = f"substring(registers, {width} * ((band + {turn + 1}) % {BANDS}) + 1, {width})"
-    rows = nodes.select("node", "component", "copies", "n_shingles", "registers", band.alias("band")).select(
-        F.expr(f"xxhash64(band, substring(registers, {width} * band + 1, {width}))").alias("bucket"), F.expr(next_registers).alias("tail"), "node", "component", "copies", "n_shingles"
-    )
-    ordered = rows.repartitionByRange("bucket", "tail", "node").sortWithinPartitions("bucket", "tail", "node")
+    bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+    return bands.select(F.expr(f"xxhash64(band, substring(registers, {width} * band + 1, {width}))").alias("bucket"), *columns)
+
+
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    found = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+
+
+def _hub_meetings(nodes: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of each node and the most copied node of each of its buckets."""
+    ordered = _bucket_rows(nodes, (-F.col("copies")).alias("order"), "node").repartitionByRange("bucket", "order", "node").sortWithinPartitions("bucket", "order", "node")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((5, 0), np.int64)
+        held = np.zeros((2, 0), np.int64)
         for batch in batches:
-            table = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
-            bucket, node, component, copies, size = table
-            fresh = np.arange(len(bucket)) >= held.shape[1]
-            if not len(bucket):
+            if batch.num_rows:
+                bucket, node = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
+                first = np.concatenate([[True], bucket[1:] != bucket[:-1]])
+                hub = node[first][np.cumsum(first) - 1]
+                held = np.array([bucket[-1:], hub[-1:]])
+                yield _pairs(hub[~first], node[~first])
+
+    return ordered.select("bucket", "node").mapInArrow(meet, "a long, b long").where("a < b").distinct()
+
+
+def _neighbour_meetings(nodes: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs (a, b) of unconnected nodes close to each other in a bucket; ``turn`` chooses the order inside buckets."""
+    width = 2 * BAND_REGISTERS
+    tail = F.expr(f"substring(concat(registers, registers), {width} * ((band + {2 * turn - 1}) % {BANDS}) + 1, {2 * width})").alias("tail")
+    ordered = _bucket_rows(nodes, tail, "node", "component").repartitionByRange("bucket", "tail", "node").sortWithinPartitions("bucket", "tail", "node")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-            run = np.cumsum(np.concatenate([[True], bucket[1:] != bucket[:-1]])) - 1
-            small = np.diff(np.append(edges, len(bucket)))[run] <= WHOLE
-            order = np.lexsort((node, -copies, run))
-            hub = order[edges][run]
-            pairs = [np.stack([hub, np.arange(len(bucket))])[:, fresh | fresh[hub]]]
-            for lag in range(1, WHOLE):
-                at = np.flatnonzero((bucket[lag:] == bucket[:-lag]) & fresh[lag:] & (small[lag:] | (lag <= NEIGHBOURS)))
-                pairs.append(np.stack([at, at + lag]))
-            a, b = np.concatenate(pairs, axis=1)
-            alike = 100 * np.minimum(size[a], size[b]) >= LEAST_PERCENT * np.maximum(size[a], size[b])
-            a, b = a[alike & (component[a] != component[b])], b[alike & (component[a] != component[b])]
-            found = np.unique(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])]), axis=1)
-            if found.size:
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
-            last = np.flatnonzero(bucket == bucket[-1])
-            held = table[:, np.unique(np.append(last[-WHOLE + 1 :], hub[-1]))]
-
-    return ordered.select("bucket", "node", "component", "copies", "n_shingles").mapInArrow(meet, "a long, b long").distinct()
+            old = held.shape[1]
+            bucket, node, component = table = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
+            first = np.concatenate([[True], bucket[1:] != bucket[:-1]])
+            small = np.diff(np.append(np.flatnonzero(first), len(bucket)))[np.cumsum(first) - 1] <= WHOLE
+            a, b = [], []
+            for lag in range(1, min(WHOLE, len(bucket))):
+                at = np.arange(max(old - lag, 0), len(bucket) - lag)
+                at = at[(bucket[at + lag] == bucket[at]) & (component[at + lag] != component[at]) & (small[at] | (lag <= NEIGHBOURS))]
+                a.append(node[at])
+                b.append(node[at + lag])
+            held = table[:, -WHOLE + 1 :]
+            if a:
+                yield _pairs(np.concatenate(a), np.concatenate(b))
+
+    return ordered.select("bucket", "node", "component").mapInArrow(meet, "a long, b long").distinct()
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -141,20 +162,45 @@ def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
                 yield batch.select([0, 1]).filter(pa.array((100 * best >= LEAST_PERCENT) | (behind <= RULED_OUT)))
 
     sides = [nodes.select(F.col("node").alias(side), F.col("registers").alias(f"registers_{side}"), F.col("n_shingles").alias(f"size_{side}")) for side in "ab"]
-    joined = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "registers_a", "registers_b", "size_a", "size_b")
+    alike = F.expr(f"100 * least(size_a, size_b) >= {LEAST_PERCENT} * greatest(size_a, size_b)")
+    joined = pairs.join(sides[0], "a").join(sides[1], "b").where(alike).select("a", "b", "registers_a", "registers_b", "size_a", "size_b")
     return joined.mapInArrow(judge, "a long, b long")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+
+def _full_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, shingles) of the wanted documents: their whole sets, sorted.
+
+    A bitmap of hashed ids, of fixed size, goes to every task, so that other
+    texts aren't shuffled; what it lets through by chance falls out in the join.
+    """
+    spark = documents.sparkSession
+    slot = F.pmod(F.xxhash64("node"), F.lit(PICKED_BITS))
+    parts = wanted.select(slot.alias("slot")).groupBy(F.expr(f"slot div {BITMAP_BITS}").alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits"))
+    picked = np.zeros((PICKED_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in parts.collect():
+        picked[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(picked.ravel())
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slots = batch.column(2).to_numpy()
+            batch = batch.select([0, 1]).filter(pa.array(shared.value[slots >> 3] >> (slots & 7) & 1 == 1))
             for first, offsets, data in text_blocks(batch.column(1)):
                 found, bounds = shingles(*word_hashes(offsets, data))
                 sets = [np.unique(found[low:high]).tobytes() for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["node", "shingles"])
 
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").select("node", "text", slot.alias("slot"))
+    return texts.mapInArrow(full_sets, "node long, shingles binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -166,9 +212,6 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 linked.append(100 * shared >= LEAST_PERCENT * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    sets = stored(texts.mapInArrow(full_sets, "node long, shingles binary"), "shingle-sets")
     joined = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "set_a"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "set_b"}), "b")
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
@@ -206,22 +249,21 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     heads = rows.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     heads = stored(heads, "distinct-sets")
     sketches = rows.select(F.col("doc_id").alias("node"), *alike, "registers").join(heads, ["node", *alike]).select("node", "n_shingles", "copies", "registers")
-    nodes = stored(sketches.dropDuplicates(["node"]).withColumn("component", F.col("node")), "nodes")
+    nodes = stored(sketches.dropDuplicates(["node"]), "nodes")
+    meetings = stored(_hub_meetings(nodes), "meetings")
+    # Who meets no hub is alone in every bucket, and stays so in every order.
+    social = stored(nodes.join(_ends(meetings), "node", "left_semi"), "social-nodes")
+    sets = stored(_full_sets(documents, social.select("node")), "shingle-sets")
     links, labels, turn = None, None, 0
     while True:
-        open_nodes = nodes if labels is None else nodes.drop("component").join(labels, "node")
-        likely = stored(_likely(_meetings(open_nodes, turn), nodes), "likely-pairs")
-        new = stored(_verified(likely, documents), "links")
-        if new.isEmpty():
+        new = stored(_verified(_likely(meetings, social), sets), "links")
+        if turn and new.isEmpty():
             break
         links = new if links is None else links.union(new)
-        labels = connected_components(links)
-        labels = nodes.select("node").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        labels = social.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
         turn += 1
-    if labels is not None:
-        heads = heads.join(labels, "node")
-    else:
-        heads = heads.withColumn("component", F.col("node"))
+        meetings = _neighbour_meetings(social.join(labels, "node"), turn)
+    heads = heads.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = rows.drop("registers").join(heads.select(*alike, "component"), alike, "left")
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
