@@ -262,7 +262,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         links = new if links is None else links.union(new)
         labels = social.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
         turn += 1
-        meetings = _neighbour_meetings(social.join(labels, "node"), turn)
+        met = meetings if turn == 1 else met.union(meetings)
+        meetings = stored(_neighbour_meetings(social.join(labels, "node"), turn).join(met, ["a", "b"], "left_anti"), "meetings")
     heads = heads.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = rows.drop("registers").join(heads.select(*alike, "component"), alike, "left")
     component = F.coalesce("component", "doc_id")
