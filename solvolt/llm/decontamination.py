@@ -13,9 +13,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,27 @@ def _indexes(items: list[tuple[object, str]], least: Fraction) -> dict[int, Item
     return {width: ItemIndex(sets, least) for width, sets in by_width.items()}
 
 
+def _item_groups(benchmark: DataFrame, least: Fraction) -> Iterator[Broadcast[dict[int, ItemIndex]]]:
+    """The benchmark's items in groups of bounded size, each as an index that fits every task."""
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 1 + 2 * total // PASS_BYTES
+    for group in range(groups):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(_indexes([(r["item_id"], r["text"]) for r in own], least))
+
+
+def _search(column: pa.Array, indexes: dict[int, ItemIndex]) -> list[tuple[int, object, int, int]]:
+    """(row, item, shared, size) for each text of a column that contains an item."""
+    rows = []
+    for first, offsets, data in text_blocks(column):
+        words, bounds = word_hashes(offsets, data)
+        for width, index in indexes.items():
+            found = index.search(*shingles(words, bounds, width, short=False))
+            rows += [(first + text, item, shared, size) for text, item, shared, size in found]
+    return rows
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, least: Fraction = LEAST_CONTAINED) -> DataFrame:
     """(doc_id, item_id, shared, item_shingles): documents that hold at least ``least`` of an item's shingles.
 
@@ -81,33 +104,34 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least: Fracti
     memory. NULL and wordless texts on either side match nothing. Repeated rows
     on either side give their pairs each.
     """
-    spark = documents.sparkSession
-    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + 2 * total // PASS_BYTES
-    kinds = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, shared long, item_shingles long"
-    out = None
-    for group in range(groups):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
-        indexes = spark.sparkContext.broadcast(_indexes([(r["item_id"], r["text"]) for r in own], least))
+    kinds = [frame.schema[name].dataType.simpleString() for frame, name in ((documents, "doc_id"), (benchmark, "item_id"))]
 
-        def search(batches: Iterator[pa.RecordBatch], indexes=indexes) -> Iterator[pa.RecordBatch]:
-            item_type = None
+    def pairs(indexes: Broadcast[dict[int, ItemIndex]]) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = []
-                for first, offsets, data in text_blocks(batch.column(1)):
-                    words, bounds = word_hashes(offsets, data)
-                    for width, index in indexes.value.items():
-                        found = index.search(*shingles(words, bounds, width, short=False))
-                        rows += [(first + text, item, shared, size) for text, item, shared, size in found]
-                if rows:
-                    texts, item_ids, shared, sizes = zip(*rows, strict=True)
-                    item_type = item_type or pa.array(item_ids).type
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(texts)), pa.array(item_ids, item_type), pa.array(shared), pa.array(sizes)], ["doc_id", "item_id", "shared", "item_shingles"])
-
-        found = documents.select("doc_id", "text").mapInArrow(search, kinds)
-        out = found if out is None else out.union(found)
-    return out
+                if rows := _search(batch.column(1), indexes.value):
+                    texts, items, shared, sizes = map(pa.array, zip(*rows, strict=True))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(texts), items, shared, sizes], ["doc_id", "item_id", "shared", "item_shingles"])
+
+        return documents.select("doc_id", "text").mapInArrow(search, f"doc_id {kinds[0]}, item_id {kinds[1]}, shared long, item_shingles long")
+
+    return reduce(DataFrame.union, map(pairs, _item_groups(benchmark, least)))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, least: Fraction = LEAST_CONTAINED) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that contain no benchmark item."""
+    text = documents.columns.index("text")
+
+    def without(documents: DataFrame, indexes: Broadcast[dict[int, ItemIndex]]) -> DataFrame:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                stays = np.ones(batch.num_rows, bool)
+                stays[[row for row, *_ in _search(batch.column(text), indexes.value)]] = False
+                yield batch.filter(pa.array(stays))
+
+        return documents.mapInArrow(clean, documents.schema)
+
+    return reduce(without, _item_groups(benchmark, least), documents)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,5 +21,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows, the same ones for the same keys wherever the rows lie."""
-    return df.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows)
+    """At most ``rows`` rows, the same ones for the same keys wherever the rows lie.
+
+    The cut is found on hashes alone, so that no task sends other rows' texts.
+    """
+    hashed = df.select(F.xxhash64(F.col(key)).alias("hash"))
+    cut = hashed.orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    return df.where(F.xxhash64(F.col(key)) <= F.lit(cut)).limit(rows)

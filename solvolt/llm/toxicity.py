@@ -29,6 +29,8 @@ from solvolt.llm.textblocks import text_blocks
 #: Documents of each label to learn from at most.
 SAMPLE_PER_LABEL = 2500
 LANDMARKS = 400
+#: Texts that score this much count as toxic.
+TOXIC_FROM = 0.3
 GAP_WEIGHT = 0.5
 LENGTH = 4
 SPAN = 6
@@ -213,14 +215,22 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     ``labels`` has (doc_id, toxic); rows with a NULL label or text teach nothing.
     """
-    marked = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic IN (0, 1)"), "doc_id").where("text IS NOT NULL")
-    counts = {r["toxic"]: r["n"] for r in labels.where("toxic IN (0, 1)").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    rows = [bounded_sample(marked.where(F.col("toxic") == k), "doc_id", SAMPLE_PER_LABEL).toPandas() for k in (0, 1)]
+    usable = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    counts = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    # The sampled labels are few whatever the corpus, so they can go to every task.
+    picked = [bounded_sample(usable.where(F.col("toxic") == k), "doc_id", SAMPLE_PER_LABEL) for k in sorted(counts)]
+    rows = [documents.select("doc_id", "text").join(F.broadcast(own), "doc_id").select("text", "toxic").toPandas() for own in picked]
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
-    return fit(pd.concat(rows, ignore_index=True), min(max(share, 0.01), 0.99))
+    sample = pd.concat(rows, ignore_index=True) if rows else pd.DataFrame({"text": [], "toxic": []})
+    return fit(sample, min(max(share, 0.01), 0.99))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+def _scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
+    worst = np.concatenate([np.zeros(0), *(worst_words(offsets, data, model) for _, offsets, data in text_blocks(column))])
+    return 1 / (1 + np.exp(-np.clip(model.slope * worst + model.intercept, -30, 30)))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """(doc_id, score, predicted) for every row: ``score`` 0 to 1, ``predicted`` 1 from ``threshold`` up.
 
     Only the text counts. NULL, empty and blank texts get the score of a text
@@ -229,17 +239,26 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            worst = [worst_words(offsets, data, model) for _, offsets, data in text_blocks(batch.column(1))]
-            worst = np.concatenate([*worst, np.zeros(0)])
-            score = 1 / (1 + np.exp(-np.clip(model.slope * worst + model.intercept, -30, 30)))
+            score = _scores(batch.column(1), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array((score >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, score double, predicted int")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores below ``threshold``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    text = documents.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), shared.value) < threshold))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents outside the held-out quarter."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
