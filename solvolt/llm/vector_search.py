@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from solvolt.llm.storage import stored
 
-BLOCK_ROWS = 1 << 16
-QUERY_ROWS = 64
+BLOCK_ROWS = 1 << 14
+QUERY_ROWS = 256
 SCALE = 256
 #: Components must stay below this after scaling, so that scores fit 64 bits.
 LARGEST = 1 << 24
@@ -138,9 +138,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: s
     """
     rows = _usable(vectors, id_column, vector_column)
     blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    index = stored(_blocks(rows.repartition(blocks), BLOCK_ROWS), "slice-blocks").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(blocks)))
+    index = stored(_blocks(rows.repartition(blocks), BLOCK_ROWS), "slice-blocks").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(blocks))).repartition(blocks, "part")
     asked = _blocks(_usable(queries, id_column, vector_column), QUERY_ROWS).withColumnsRenamed({"ids": "query_ids", "numbers": "query_numbers", "width": "query_width"})
-    meetings = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(index, "part")
+    everywhere = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    # Blocks are few but take long, so their number of tasks is set, not left to their size.
+    meetings = everywhere.repartition(blocks, "part").join(index, "part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, slices, numbers = None, None, None
