@@ -190,18 +190,21 @@ def add_phases(df: DataFrame) -> DataFrame:
 
 
 def add_audits(df: DataFrame) -> DataFrame:
-    """Thermal (CC), taper and deadband (CV) and slew (all active) audit columns."""
+    """Audit columns of whole sessions; the previous duty cycle comes from the sample before."""
+    return audit_samples(df.withColumn("prev_pwm", F.lag(F.col("pwm")).over(_ordered())))
+
+
+def audit_samples(df: DataFrame) -> DataFrame:
+    """Thermal (CC), taper and deadband (CV) and slew (all active) audit columns, each row on its own."""
     in_cc = F.col("state") == bat.CC
     in_cv = F.col("state") == bat.CV
     nominal = F.col("max_current_a")
     remaining = bat.taper_remaining(F.col("target_soc"), F.col("estimated_soc"))
-    prev_pwm = F.lag(F.col("pwm")).over(_ordered())
     staged = df.withColumns(
         {
             "thermal_limit_a": F.when(in_cc, bat.thermal_limit(F.col("temp_c"), nominal)),
             "taper_remaining": F.when(in_cv, remaining),
             "cv_error_v": F.when(in_cv, bat.CV_SETPOINT_V - F.col("voltage_v")),
-            "prev_pwm": prev_pwm,
         }
     )
     staged = staged.withColumns(

@@ -1,18 +1,18 @@
-"""Charging jobs against their SQL statements and a sample-by-sample replay of the rules."""
+"""Charging jobs against their SQL statements and sessions worked out by hand."""
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from solvolt.operators import telemetry as tel
 from solvolt.operators.clamped import clamped_path
 from solvolt.plans import charging
 from solvolt.plans import charging_sql as sql
+from tests import charge_samples as made
 from tests.oracle import assert_same, duck
-from tests.replay import replay
 
 
 def loop_clamp(start, deltas):
@@ -59,40 +59,45 @@ def test_snapshot_takes_lowest_seq_per_minute(spark, sf_medium):
     assert_same(got, duck(sql.PERIODIC_SNAPSHOT_KEYS, sf_medium), ["session_id", "minute"])
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
-def analysed_and_replayed(request, spark, data_root):
-    data = str(data_root / request.param)
-    got = charging.charge_log_analysis(spark, data).toPandas()
-    samples = duck(f"WITH {sql.DEDUPED_SAMPLES} SELECT * FROM samples", data)
-    sessions = duck("SELECT * FROM charge_sessions", data)
-    want = replay(samples, sessions)
-    merged = got.merge(want, on=["session_id", "seq"], suffixes=("", "_want"), how="outer", indicator=True)
-    return merged
+@pytest.fixture(scope="module")
+def analysed(spark):
+    samples = tel.dedupe_samples(made.log_frame(spark, made.made_up_samples()))
+    rows = tel.analyse(samples, made.session_frame(spark)).collect()
+    return {(r["session_id"], r["seq"]): r for r in rows}
 
 
-def test_replay_covers_every_sample(analysed_and_replayed):
-    assert (analysed_and_replayed["_merge"] == "both").all()
+def test_states_and_charge_of_sessions_worked_out_by_hand(analysed):
+    assert analysed.keys() == made.EXPECTED.keys()
+    for key, (state, charge) in made.EXPECTED.items():
+        assert analysed[key]["state"] == state, key
+        if charge is not None:
+            assert analysed[key]["estimated_soc"] == pytest.approx(charge, abs=1e-12), key
 
 
-def test_estimated_soc_matches_replay(analysed_and_replayed):
-    m = analysed_and_replayed
-    assert np.allclose(m["estimated_soc"], m["estimated_soc_want"], rtol=0, atol=1e-9)
-    assert ((m["estimated_soc"] >= 0) & (m["estimated_soc"] <= 1)).all()
-    dt_ok = (m["dt"].isna() & m["dt_want"].isna()) | np.isclose(m["dt"], m["dt_want"], rtol=0, atol=1e-12)
-    assert dt_ok.all()
+def test_limit_audits_worked_out_by_hand(analysed):
+    # 42 degrees: 1.1 - 2 * 0.6 / 5 = 0.86 A; below 5 degrees: 0.5 A.
+    hot, cold = analysed[2, 2], analysed[2, 3]
+    assert hot["thermal_limit_a"] == pytest.approx(0.86) and hot["thermal_over"]
+    assert cold["thermal_limit_a"] == 0.5 and not cold["thermal_over"]
+    # Before the session charges there is no thermal limit.
+    assert analysed[2, 0]["thermal_limit_a"] is None and not analysed[2, 0]["thermal_over"]
+    # 0.98 of 1.0 charged: about 0.02 / 0.2 * 0.22 = 0.022 A are allowed.
+    tapered = analysed[1, 5]
+    assert tapered["taper_limit_a"] == pytest.approx(0.022, abs=1e-3) and tapered["taper_over"]
+    assert tapered["cv_error_v"] == pytest.approx(0.01) and tapered["in_band"]
+    # From 10 to 12 in half a second; 10.75 was allowed. Back to 10; 11.7 was allowed.
+    rise, fall = analysed[1, 3], analysed[1, 4]
+    assert (rise["slew_lower"], rise["slew_upper"]) == (9.7, 10.75) and rise["slew_violation"]
+    assert fall["slew_lower"] == pytest.approx(11.7) and fall["slew_violation"]
+    assert not analysed[1, 2]["slew_violation"] and analysed[1, 0]["slew_lower"] is None
 
 
-def test_states_match_replay(analysed_and_replayed):
-    m = analysed_and_replayed
-    diff = m[m["state"] != m["state_want"]]
-    assert diff.empty, diff[["session_id", "seq", "state", "state_want"]].head()
-
-
-@pytest.mark.parametrize("col", ["thermal_over", "taper_over", "slew_violation"])
-def test_audits_match_replay(analysed_and_replayed, col):
-    m = analysed_and_replayed
-    diff = m[m[col].astype(bool) != m[f"{col}_want"].astype(bool)]
-    assert diff.empty, diff[["session_id", "seq", col]].head()
+def test_session_summary_worked_out_by_hand(spark):
+    samples = tel.dedupe_samples(made.log_frame(spark, made.made_up_samples()))
+    rows = {r["session_id"]: r for r in tel.session_summary(tel.analyse(samples, made.session_frame(spark))).collect()}
+    assert (rows[1]["cv_at_s"], rows[1]["full_at_s"], rows[1]["duration_s"]) == (2.5, 3.0, 3.5)
+    assert rows[3]["cv_at_s"] is None and rows[3]["full_at_s"] == 360.0 and rows[3]["final_estimated_soc"] == pytest.approx(0.5)
+    assert rows[2]["samples"] == 4 and not rows[2]["reached_full"] and rows[2]["full_at_s"] is None
 
 
 def test_phases_never_go_back(spark, sf_medium):
@@ -114,8 +119,6 @@ def test_session_summary_agrees_with_chargers(spark, sf_medium):
 
 @pytest.mark.parametrize("chunk_rows", [1, 3, 50])
 def test_chunked_clamp_scan_matches_one_pass(spark, chunk_rows):
-    from solvolt.operators import telemetry as tel
-
     rng = np.random.default_rng(chunk_rows)
     rows = []
     for sid, n, start in [(1, 400, 0.3), (2, 17, 0.95), (3, 1, 0.0)]:
