@@ -145,9 +145,7 @@ def trend_points_of(preds: DataFrame, n: int = 100) -> DataFrame:
         "point", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     )
     x = F.col("point") * F.col("_top") / float(n - 1)
-    return points.select("plant", "point", x.alias("x")).join(fit.select("plant", "slope", "intercept"), "plant").select(
-        "plant", "point", "x", (F.col("slope") * F.col("x") + F.col("intercept")).alias("y")
-    )
+    return points.select("plant", "point", x.alias("x"), (F.col("slope") * x + F.col("intercept")).alias("y"))
 
 
 def trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
