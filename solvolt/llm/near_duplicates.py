@@ -11,7 +11,9 @@ what is clearly no duplicate, and the rest is compared shingle by shingle.
 A bucket is never gathered: its rows lie sorted over as many tasks as needed. Each
 row first meets the most copied text of its bucket. Further searches sort buckets
 by other registers and compare neighbours that are not connected yet, until a
-search finds no new link.
+search finds no new link. What large buckets then still hold apart, such as pages
+with one long template in common, is joined exactly on the shingles that few
+documents share.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solvolt.llm.storage import stored
@@ -151,6 +153,43 @@ def _neighbour_meetings(nodes: DataFrame, turn: int) -> DataFrame:
     return ordered.select("bucket", "node", "component").mapInArrow(meet, "a long, b long").distinct()
 
 
+def _crowded(nodes: DataFrame) -> DataFrame:
+    """(node, component, n_shingles) of nodes in buckets too large to compare whole, unless these are connected already."""
+    rows = _bucket_rows(nodes, "node", "component")
+    large = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where(f"n > {WHOLE} AND low < high")
+    return nodes.select("node", "component", "n_shingles").join(rows.join(large, "bucket", "left_semi"), "node", "left_semi")
+
+
+def _rare_meetings(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of unconnected nodes of the crowd; no pair of at least the least similarity is missing.
+
+    Shingles that components share are put in one order, the rarest first. From
+    the first shingle that two sets have in common, each must have as many left
+    as they need to share. So a common template, which comes last, brings only
+    those together that it makes similar enough by itself.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 100):
+                part = batch.slice(low, 100)
+                found = [np.frombuffer(own.as_buffer(), np.int64) for own in part.column(3)]
+                at = pa.array(np.repeat(np.arange(len(found)), [len(own) for own in found]))
+                yield pa.RecordBatch.from_arrays([*(part.column(k).take(at) for k in range(3)), pa.array(np.concatenate(found))], ["node", "component", "size", "shingle"])
+
+    held = crowd.join(sets, "node").select("node", "component", "n_shingles", "shingles").mapInArrow(spread, "node long, component long, size long, shingle long")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    ranked = held.join(shared.select("shingle", "holders"), "shingle").withColumn("left", left)
+    ranked = stored(ranked.where(f"100 * left >= {LEAST_PERCENT} * size").select("shingle", "node", "component", "size", "left"), "rare-shingles")
+    # Of two similar sets, the smaller one shares the larger part of itself.
+    smaller = ranked.where(f"{100 + LEAST_PERCENT} * left >= {2 * LEAST_PERCENT} * size")
+    enough = f"""x.component != y.component AND (x.size < y.size OR x.size = y.size AND x.node < y.node)
+        AND {100 + LEAST_PERCENT} * least(x.left, y.left) >= {LEAST_PERCENT} * (x.size + y.size)"""
+    met = smaller.alias("x").join(ranked.alias("y"), F.expr(f"x.shingle = y.shingle AND {enough}"))
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def _likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs whose registers do not rule out the least similarity."""
 
@@ -254,16 +293,25 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     # Who meets no hub is alone in every bucket, and stays so in every order.
     social = stored(nodes.join(_ends(meetings), "node", "left_semi"), "social-nodes")
     sets = stored(_full_sets(documents, social.select("node")), "shingle-sets")
+
+    def labelled(links: DataFrame) -> DataFrame:
+        return social.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
     links, labels, turn = None, None, 0
     while True:
         new = stored(_verified(_likely(meetings, social), sets), "links")
         if turn and new.isEmpty():
             break
         links = new if links is None else links.union(new)
-        labels = social.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        labels = labelled(links)
         turn += 1
         met = meetings if turn == 1 else met.union(meetings)
         meetings = stored(_neighbour_meetings(social.join(labels, "node"), turn).join(met, ["a", "b"], "left_anti"), "meetings")
+    crowd = stored(_crowded(social.join(labels, "node")), "crowd")
+    if not crowd.isEmpty():
+        new = stored(_verified(_rare_meetings(crowd, sets), sets), "links")
+        if not new.isEmpty():
+            labels = labelled(links.union(new))
     heads = heads.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = rows.drop("registers").join(heads.select(*alike, "component"), alike, "left")
     component = F.coalesce("component", "doc_id")

@@ -134,6 +134,18 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_among_thousands_of_pages_of_one_template(spark):
+    template = " ".join(f"t{i}" for i in range(150))
+    pages = []
+    for i in range(2000):
+        own = [f"p{i}w{k}" for k in range(54)]
+        pages += [(2 * i, " ".join([template, *own])), (2 * i + 1, " ".join([template, *own[:27], *(f"q{i}w{k}" for k in range(27))]))]
+    a, b, other = (_shingles(pages[i][1]) for i in (0, 1, 2))
+    assert 0.75 < len(a & b) / len(a | b) < 0.77 and len(a & other) / len(a | other) < 0.6
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(4000)}
+
+
 def test_sketches_merge_and_estimate():
     rng = np.random.default_rng(9)
     a, b = rng.integers(0, 1 << 63, (2, 400), dtype=np.uint64)
