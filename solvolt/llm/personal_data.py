@@ -12,7 +12,7 @@ the same number elsewhere in the document.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -150,17 +150,31 @@ def beliefs(unary: np.ndarray, edges: np.ndarray, factors: np.ndarray) -> np.nda
     return p / p.sum(axis=1, keepdims=True)
 
 
+def _keys(token: str) -> set[str]:
+    """What repeats of a token and similar tokens have in common with it."""
+    digits = "".join(c for c in token if c.isdecimal())
+    return {token, digits[-TAIL:]} if len(digits) >= TAIL else {token}
+
+
 def inferred_spans(text: str, certain: list[Span], potentials: Potentials) -> list[Span]:
-    """Uncertain numbers that the field labels as personal data. Each is linked to its last repeat or similar token only."""
+    """Uncertain numbers that the field labels as personal data.
+
+    Each is linked to its last repeat or similar token, and to a certain one
+    wherever that stands: along a chain of repeats, certainty would fade.
+    """
     open_spans = uncertain_spans(text, certain)
     if not open_spans:
         return []
     nodes = sorted([*certain, *((start, OTHER, end) for start, end in open_spans)])
     is_open = set(open_spans)
-    unary = np.full((len(nodes), OTHER + 1), -30.0)
-    edges, factors = [], []
+    # No number of repeats can change the label of a certain token.
+    unary = np.full((len(nodes), OTHER + 1), -np.inf)
     same = potentials.same * np.eye(OTHER + 1)
+    keys = [_keys(text[start:end]) for start, _, end in nodes]
     last: dict[str, int] = {}
+    # The first certain token of each key at the start, then the last one passed.
+    sure = {key: i for i in reversed(range(len(nodes))) if nodes[i][1] != OTHER for key in keys[i]}
+    links: dict[tuple[int, int], dict[str, np.ndarray]] = defaultdict(dict)
     for i, (start, kind, end) in enumerate(nodes):
         token = text[start:end]
         if (start, end) in is_open:
@@ -168,15 +182,18 @@ def inferred_spans(text: str, certain: list[Span], potentials: Potentials) -> li
         else:
             unary[i, kind] = 0.0
         if i and start - nodes[i - 1][2] <= NEAR:
-            edges.append((i - 1, i))
-            factors.append(potentials.near)
-        digits = "".join(c for c in token if c.isdecimal())
-        for key in {token, digits[-TAIL:]} if len(digits) >= TAIL else {token}:
+            links[i - 1, i]["near"] = potentials.near
+        for key in keys[i]:
             if key in last:
-                edges.append((last[key], i))
-                factors.append(same)
+                links[last[key], i][key] = same
+            if kind != OTHER:
+                sure[key] = i
+            elif key in sure:
+                links[min(sure[key], i), max(sure[key], i)][key] = same
             last[key] = i
-    p = beliefs(unary, np.array(edges, int).reshape(-1, 2), np.array(factors).reshape(-1, OTHER + 1, OTHER + 1))
+    # One edge per pair: between parallel edges, messages would count twice.
+    factors = [sum(found.values()) for found in links.values()]
+    p = beliefs(unary, np.array(list(links), int).reshape(-1, 2), np.array(factors).reshape(-1, OTHER + 1, OTHER + 1))
     best = p.argmax(axis=1)
     return [(start, int(best[i]), end) for i, (start, _, end) in enumerate(nodes) if (start, end) in is_open and best[i] != OTHER and p[i, best[i]] >= LEAST_BELIEF]
 

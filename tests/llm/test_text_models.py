@@ -98,6 +98,19 @@ def test_a_certain_number_decides_its_repeats():
     assert [text[s:e] for s, _, e in added] == ["44 20 7946 0958"]
 
 
+@pytest.mark.parametrize("repeats", [1, 2, 3, 8, 100])
+@pytest.mark.parametrize("full_at", [0, 1])
+def test_a_certain_number_decides_any_number_of_repeats(repeats, full_at):
+    # The phone number is made up for the test.
+    unseen = np.log([0.01, 0.01, 0.01, 0.01, 0.96])
+    potentials = personal_data.Potentials({}, unseen, np.zeros((5, 5)), float(np.log(351) + 1))
+    numbers = ["555-7713"] * repeats
+    numbers.insert(full_at, "+1 (017) 555-7713")
+    text = (" words" * 20 + " ").join([*numbers, "or 123-4567"])
+    added = personal_data.inferred_spans(text, personal_data.certain_spans(text), potentials)
+    assert [(text[s:e], kind) for s, kind, e in added] == [("555-7713", 3)] * repeats
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "a@b.example"), (3, "a@b.example")], "doc_id long, text string")
     got = personal_data.find_personal_data(rows, personal_data.fit([])).collect()
