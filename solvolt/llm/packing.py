@@ -25,15 +25,17 @@ from solvolt.llm.storage import stored
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+#: A text's only special token; its id follows those of the rank file.
+SPECIAL = "<|endoftext|>"
 #: How the byte-level vocabulary splits a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; strings of special tokens in a text are ordinary text."""
+    """The byte-level tokenizer of a rank file; ``SPECIAL`` in a text is one token."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
@@ -51,7 +53,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE
                 part = batch.slice(low, 500)
                 rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
                 for row, text in enumerate(part.column(1)):
-                    tokens = np.append(tokenizer.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_TOKEN).astype("<u4")
+                    tokens = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN).astype("<u4")
                     first = len(tokens) % size or size
                     for piece, start in enumerate([0, *range(first, len(tokens), size)] if len(tokens) > size else [0]):
                         own = tokens[start : (start + size if start else first)]

@@ -67,8 +67,7 @@ def test_top_matches_equal_brute_force(spark):
 def test_packing_places_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    docs = [(i, "word " * n) for i, n in enumerate([1, 5, 40, 63, 64, 200, 7, 7, 7])] + [(50, None), (51, ""), (52, "a<|endoftext|>é")]
+    docs = [(i, "word " * n) for i, n in enumerate([1, 5, 40, 63, 64, 200, 7, 7, 7])] + [(50, None), (51, ""), (52, "a<|endoftext|>é"), (53, "<|endoftext|><|endoftext|> a  <|endoftext|>  b <|endoftext"), (54, "x <|endoftext|>" * 50)]
     pieces = packing.token_pieces(spark.createDataFrame(docs, "doc_id long, text string"), os.path.join(folder, "byte_bpe_50k.tiktoken"), 64)
     rows = packing.pack(pieces, 64).collect()
     for doc_id, text in docs:
