@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvolt.llm.storage import stored
@@ -65,11 +65,15 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, fields(http), payload
 
 
+def _digest() -> Column:
+    return F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest")
+
+
 def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """(page_id, refers_to) for pages whose payload a page of a larger id has too. Only digests are shuffled."""
-    digests = pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"), F.octet_length(F.coalesce("html", F.lit(""))).alias("bytes")).where(F.col("bytes") >= least_bytes)
+    """(page_id, digest, refers_to) for pages whose payload a page of a larger id has too. Only digests are shuffled."""
+    digests = pages.select("page_id", _digest(), F.octet_length(F.coalesce("html", F.lit(""))).alias("bytes")).where(F.col("bytes") >= least_bytes)
     held = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    return digests.join(held, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(held, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, least_revisit_bytes: int = 0, captured_at: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -107,7 +111,7 @@ def write_archives(pages: DataFrame, least_revisit_bytes: int = 0, captured_at:
         if out is not None:
             out.close()
 
-    marked = pages.select(F.col("page_id").cast("long"), "url", "html").join(revisits, "page_id", "left")
+    marked = pages.select(F.col("page_id").cast("long"), "url", "html", _digest()).join(revisits, ["page_id", "digest"], "left")
     index = marked.select("page_id", "url", "html", "refers_to").mapInArrow(write, "page_id long, archive string, offset long, length long, url string, payload_digest string")
     return stored(index, "archive-index")
 

@@ -30,6 +30,12 @@ def test_archive_round_trip(spark):
     assert archive.read_records(archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
 
 
+def test_archive_keeps_both_payloads_of_a_repeated_page(spark):
+    pages = [(1, "u", "copy"), (1, "u", "own"), (2, "u", "copy")]
+    records = archive.read_records(archive.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))).collect()
+    assert sorted((r.page_id, r.refers_to or 0, r.payload or "") for r in records) == [(1, 0, "own"), (1, 2, ""), (2, 0, "copy")]
+
+
 def test_shared_lines_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     pool = [" Common LINE\t", "common line", "É", "é", "", " ", "rare", *(f"line {i}" for i in range(60))]
