@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from solvolt.functions import battery as bat
 from solvolt.operators import telemetry as tel
 from solvolt.operators.clamped import clamped_path
 from solvolt.plans import charging
@@ -41,6 +43,13 @@ def test_clamped_path_examples():
     assert np.allclose(clamped_path(0.5, np.array([1.1 * 360 / 3600 / 2.2])), [0.55])
 
 
+def test_charge_read_from_voltage(spark):
+    volts = [3.60, 3.70, 3.80, 4.115, 4.20, 4.25, 2.0, None]
+    rows = spark.createDataFrame([(v,) for v in volts], "v double").select(bat.ocv_soc(F.col("v")).alias("soc")).collect()
+    assert [r.soc for r in rows[:-1]] == pytest.approx([0, 0.133333, 0.3, 0.85, 1, 1, 0], abs=1e-6)
+    assert rows[4].soc == rows[5].soc == 1.0 and rows[-1].soc is None
+
+
 SQL_CASES = [
     ("ingest_charge_log", charging.ingest_charge_log, sql.INGEST_CHARGE_LOG, ["session_id", "seq"]),
     ("attach_profile", charging.attach_profile, sql.ATTACH_PROFILE, ["session_id"]),
