@@ -14,7 +14,6 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 
 # Ship this small module by value to Python workers, so executors need no
@@ -54,44 +53,12 @@ def clamped_path(start: float, deltas: np.ndarray, lo: float = 0.0, hi: float =
     return out
 
 
-def summarise_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One chunk of a session's steps as the clamp it applies: x -> min(hi, max(lo, x + shift)).
+def clamp_of(deltas: np.ndarray) -> tuple[float, float, float]:
+    """All ``deltas`` (at least one) as one clamped step: x -> min(high, max(low, x + shift)).
 
-    Clamped steps compose into a clamp of the same form, with ``shift`` the
-    sum of the steps, ``lo`` the result from minus infinity and ``hi`` the
-    result from plus infinity.
+    Clamped steps compose into a clamp of the same form, with ``shift`` the sum
+    of the steps, and ``low`` and ``high`` what they make of the two bounds.
     """
-    pdf = pdf.sort_values("seq", kind="stable")
-    d = pdf["delta"].to_numpy(dtype=float)
-    rest = d[1:]
-    lo = float(clamped_path(0.0, rest)[-1]) if rest.size else 0.0
-    hi = float(clamped_path(1.0, rest)[-1]) if rest.size else 1.0
-    head = pdf.iloc[:1]
-    return pd.DataFrame(
-        {
-            "session_id": head["session_id"].to_numpy(),
-            "_chunk": head["_chunk"].to_numpy(),
-            "soc0": head["soc0"].to_numpy(dtype=float),
-            "shift": [float(d.sum())],
-            "lo": [lo],
-            "hi": [hi],
-        }
-    )
-
-
-def chain_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per session, the value entering each chunk: the session's start passed through earlier chunks."""
-    pdf = pdf.sort_values("_chunk", kind="stable")
-    x = float(pdf["soc0"].iloc[0])
-    starts = np.empty(len(pdf))
-    for j, (shift, lo, hi) in enumerate(zip(pdf["shift"], pdf["lo"], pdf["hi"])):
-        starts[j] = x
-        x = min(hi, max(lo, x + shift))
-    return pd.DataFrame({"session_id": pdf["session_id"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_start": starts})
-
-
-def apply_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Grouped-map body: one chunk's rows plus ``estimated_soc`` from the chunk's entering value."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    start = float(pdf["_start"].iloc[0]) if len(pdf) else 0.0
-    return pdf.assign(estimated_soc=clamped_path(start, pdf["delta"].to_numpy(dtype=float)))
+    rest = deltas[1:]
+    low, high = (float(clamped_path(bound, rest)[-1]) if rest.size else bound for bound in (0.0, 1.0))
+    return float(deltas.sum()), low, high

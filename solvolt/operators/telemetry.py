@@ -1,38 +1,24 @@
 """Recorded charging telemetry: dedup, profiles, state of charge, phases and audits.
 
 The controller's rules are applied to recorded samples of many sessions to
-estimate, label and audit them; nothing here steers a charger. All per-session
-work runs in windows partitioned by ``session_id``: a session is bounded by its
-charging time (at most a few hours at 2 samples a second), and the data grows
-by adding sessions, so every task's share stays bounded.
+estimate, label and audit them; nothing here steers a charger. What a sample
+owes to earlier ones comes from a scan over bounded chunks of its session, so no
+task holds a whole session, however long it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from solvolt.functions import battery as bat
-from solvolt.operators.clamped import apply_chunk, chain_starts, summarise_chunk
+from solvolt.operators.charge_scan import SPAN, scan_sessions
 
 KEYS = ["session_id"]
 SAMPLE_VALUES = ["charger_id", "ts", "time_s", "voltage_v", "current_a", "temp_c", "pwm", "soc", "received_at"]
 SETTINGS = ["target_soc", "max_current_a", "capacity_ah", "start_seq"]
 
 
-def _ordered():
-    return Window.partitionBy(*KEYS).orderBy("seq")
-
-
-def _running():
-    return _ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _whole():
-    return Window.partitionBy(*KEYS)
-
-
 def dedupe_samples(log: DataFrame) -> DataFrame:
     """One row per (session_id, seq): the copy received first.
 
@@ -83,117 +69,11 @@ def attach_settings(samples: DataFrame, sessions: DataFrame) -> DataFrame:
 
     The sessions table is a dimension keyed by session; adaptive execution
     broadcasts it when measured small and otherwise shuffles both sides on
-    ``session_id``, the partitioning the per-session windows need next.
+    ``session_id``, splitting a session that holds many of the samples.
     """
     return with_defaults(samples.join(session_settings(sessions), KEYS, "left"))
 
 
-def add_interval_and_ocv(df: DataFrame) -> DataFrame:
-    """dt since the previous sample (guarded), OCV state of charge, start SoC and charge step."""
-    prev = F.lag(F.col("time_s")).over(_ordered())
-    first_ocv = F.first(F.col("ocv_soc"), ignorenulls=True).over(
-        _ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    staged = df.withColumns(
-        {"dt": bat.guarded_step(F.col("time_s") - prev), "ocv_soc": bat.ocv_soc(F.col("voltage_v"))}
-    )
-    staged = staged.withColumn("soc0", F.coalesce(first_ocv, F.lit(0.0)))
-    delta = F.col("current_a") * F.col("dt") / 3600.0 / F.col("capacity_ah")
-    return staged.withColumn("delta", F.coalesce(delta, F.lit(0.0)))
-
-
-def add_estimated_soc(df: DataFrame) -> DataFrame:
-    """Coulomb-counted state of charge, clamped to [0, 1] at every sample.
-
-    Sessions whose steps never discharge take the exact window form
-    ``min(1, soc0 + running sum)``, inside whole-stage codegen. Sessions with a
-    negative step use :func:`clamped_soc`, which never holds more than one
-    chunk of a session in a Python task.
-    """
-    flagged = df.withColumn("_discharges", F.max(F.col("delta") < 0.0).over(_whole()))
-    charging = flagged.where(~F.col("_discharges")).withColumn(
-        "estimated_soc", F.least(F.lit(1.0), F.col("soc0") + F.sum("delta").over(_running()))
-    )
-    counted = clamped_soc(flagged.where(F.col("_discharges")))
-    return charging.unionByName(counted).drop("_discharges")
-
-
-CHUNK_ROWS = 8192
-
-
-def clamped_soc(df: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Clamped running sum of ``delta`` from ``soc0`` per session, as a scan over bounded chunks.
-
-    A clamped step composes with the next into a clamp of the same form, so
-    each chunk of ``chunk_rows`` samples is summarised by three numbers, the
-    summaries of a session are chained in order to give every chunk its
-    entering value (one small row per chunk), and each chunk is replayed from
-    that value. No task ever holds more than one chunk of samples, however
-    large a session grows.
-    """
-    chunked = df.withColumn(
-        "_chunk", F.floor((F.row_number().over(_ordered()) - 1) / chunk_rows).cast("long")
-    )
-    summaries = chunked.select("session_id", "_chunk", "seq", "delta", "soc0").groupBy("session_id", "_chunk").applyInPandas(
-        summarise_chunk,
-        "session_id long, _chunk long, soc0 double, shift double, lo double, hi double",
-    )
-    starts = summaries.groupBy("session_id").applyInPandas(
-        chain_starts, "session_id long, _chunk long, _start double"
-    )
-    with_start = chunked.join(starts, ["session_id", "_chunk"])
-    schema = StructType(with_start.schema.fields + [StructField("estimated_soc", DoubleType())])
-    counted = with_start.groupBy("session_id", "_chunk").applyInPandas(apply_chunk, schema)
-    return counted.drop("_chunk", "_start")
-
-
-def add_phases(df: DataFrame) -> DataFrame:
-    """Label each sample IDLE, CHARGING_CC, TRANSITION, CHARGING_CV or FULL.
-
-    Phases only move forward, so each change is the first sample meeting its
-    condition after the previous change: the columns below find those first
-    crossings per session with window minima and then label by position.
-    """
-    seq, est, target = F.col("seq"), F.col("estimated_soc"), F.col("target_soc")
-    whole, running = _whole(), _running()
-
-    def first_seq(cond: Column) -> Column:
-        return F.min(F.when(cond, seq)).over(whole)
-
-    def before(a: str, b: str) -> Column:
-        return F.when(F.col(b).isNull() | (F.col(a) < F.col(b)), F.col(a))
-
-    hard_stop = (target >= bat.HARD_STOP_TARGET) & (est >= target)
-    cv_entry = (est >= bat.CV_ENTRY_SOC) & (F.col("voltage_v") >= bat.CV_SETPOINT_V - bat.CV_DEADBAND_V)
-    done = (F.col("current_a") < bat.TERMINATION_CURRENT_A * 3) & (
-        (est >= bat.FULL_SOC_FRACTION * target) | (F.col("soc") >= target)
-    )
-    staged = df.withColumn("_cc", first_seq(seq >= F.col("start_seq")))
-    active = seq > F.col("_cc")
-    staged = staged.withColumns(
-        {"_hard": first_seq(active & hard_stop), "_t0": first_seq(active & cv_entry)}
-    )
-    staged = staged.withColumn("_t", before("_t0", "_hard"))
-    staged = staged.withColumn("_elapsed", F.sum(F.when(seq > F.col("_t"), F.col("dt"))).over(running))
-    staged = staged.withColumn("_c0", first_seq((seq > F.col("_t")) & (F.col("_elapsed") >= bat.TRANSITION_S)))
-    staged = staged.withColumn("_c", before("_c0", "_hard"))
-    staged = staged.withColumn("_soft", first_seq((seq > F.col("_c")) & done))
-    staged = staged.withColumn("_full", F.least(F.col("_hard"), F.col("_soft")))
-    state = (
-        F.when(F.col("_cc").isNull() | (seq < F.col("_cc")), F.lit(bat.IDLE))
-        .when(seq >= F.col("_full"), F.lit(bat.FULL))
-        .when(seq >= F.col("_c"), F.lit(bat.CV))
-        .when(seq >= F.col("_t"), F.lit(bat.TRANSITION))
-        .otherwise(F.lit(bat.CC))
-    )
-    return staged.withColumn("state", state).drop("_cc", "_hard", "_t0", "_t", "_elapsed", "_c0", "_c", "_soft", "_full")
-
-
-def add_audits(df: DataFrame) -> DataFrame:
-    """Audit columns of whole sessions; the previous duty cycle comes from the sample before."""
-    return audit_samples(df.withColumn("prev_pwm", F.lag(F.col("pwm")).over(_ordered())))
-
-
 def audit_samples(df: DataFrame) -> DataFrame:
     """Thermal (CC), taper and deadband (CV) and slew (all active) audit columns, each row on its own."""
     in_cc = F.col("state") == bat.CC
@@ -228,22 +108,18 @@ def audit_samples(df: DataFrame) -> DataFrame:
     )
 
 
-def analyse(samples: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Deduplicated samples enriched with settings, dt, SoC estimates, phase and audits."""
-    base = add_interval_and_ocv(attach_settings(samples, sessions))
-    return add_audits(add_phases(add_estimated_soc(base)))
+def analyse(samples: DataFrame, sessions: DataFrame, span: int = SPAN) -> DataFrame:
+    """Deduplicated samples enriched with settings, dt, SoC estimates, phase and audits.
 
-
-def estimate(samples: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Deduplicated samples with settings, dt and the estimated state of charge."""
-    return add_estimated_soc(add_interval_and_ocv(attach_settings(samples, sessions)))
+    Phases only move forward: IDLE, CHARGING_CC, TRANSITION, CHARGING_CV, FULL.
+    """
+    rows = attach_settings(samples, sessions).withColumn("ocv_soc", bat.ocv_soc(F.col("voltage_v")))
+    return audit_samples(scan_sessions(rows, span))
 
 
 def phase_changes(analysed: DataFrame) -> DataFrame:
     """Rows where the phase differs from the previous sample's, plus each session's first sample."""
-    prev = F.lag(F.col("state")).over(_ordered())
-    staged = analysed.withColumn("from_state", prev)
-    changed = staged.where(F.col("from_state").isNull() | (F.col("from_state") != F.col("state")))
+    changed = analysed.where(F.col("from_state").isNull() | (F.col("from_state") != F.col("state")))
     return changed.select(
         "session_id", "seq", "ts", "time_s", "from_state", F.col("state").alias("to_state"), "estimated_soc", "voltage_v"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from solvolt.functions import battery as bat
 from solvolt.operators import telemetry as tel
+from solvolt.operators.charge_scan import previous_times
 from solvolt.session import configure
 from solvolt.sources.tables import read_table
 
@@ -53,15 +54,13 @@ def soc_from_ocv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds since each session's previous sample; zero or backward steps become 0.01."""
-    w = tel._ordered()
-    dt = bat.guarded_step(F.col("time_s") - F.lag("time_s").over(w))
-    return _samples(spark, data_dir).select("session_id", "seq", "time_s", dt.alias("dt"))
+    samples = previous_times(_samples(spark, data_dir).select("session_id", "seq", "time_s"))
+    return samples.select("session_id", "seq", "time_s", bat.guarded_step(F.col("time_s") - F.col("prev_time")).alias("dt"))
 
 
 def coulomb_soc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coulomb-counted state of charge per sample, clamped to [0, 1] at every step."""
-    est = tel.estimate(_samples(spark, data_dir), _sessions(spark, data_dir))
-    return est.select("session_id", "seq", "dt", "estimated_soc")
+    return _analysed(spark, data_dir).select("session_id", "seq", "dt", "estimated_soc")
 
 
 def label_phases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from solvolt.functions import battery as bat
 from solvolt.operators import telemetry as tel
+from solvolt.operators.charge_scan import previous_times
 from solvolt.operators.clamped import clamped_path
 from solvolt.plans import charging
 from solvolt.plans import charging_sql as sql
@@ -126,15 +127,38 @@ def test_session_summary_agrees_with_chargers(spark, sf_medium):
     assert len(sessions) == chargers["sessions"].sum()
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 3, 50])
-def test_chunked_clamp_scan_matches_one_pass(spark, chunk_rows):
-    rng = np.random.default_rng(chunk_rows)
+def random_sessions(spark, lengths, seed):
+    """Made-up sessions with pauses, missing values, discharge and slow transitions; some sample numbers are missing."""
+    rng = np.random.default_rng(seed)
     rows = []
-    for sid, n, start in [(1, 400, 0.3), (2, 17, 0.95), (3, 1, 0.0)]:
-        steps = rng.normal(0.0, 0.1, n)
-        rows += [(sid, k, float(steps[k]), start) for k in range(n)]
-    df = spark.createDataFrame(rows, "session_id long, seq long, delta double, soc0 double")
-    got = tel.clamped_soc(df, chunk_rows).toPandas().sort_values(["session_id", "seq"])
-    for sid, g in got.groupby("session_id"):
-        want = loop_clamp(float(g["soc0"].iloc[0]), g["delta"].tolist())
-        assert np.allclose(g["estimated_soc"].to_numpy(), want, rtol=0, atol=1e-9)
+    for session, n in enumerate(lengths):
+        seqs = np.flatnonzero(rng.random(n) > 0.05)
+        times = np.cumsum(rng.choice([0.0, 0.25, 0.5, 90.0], len(seqs), p=[0.05, 0.5, 0.35, 0.1]))
+        for seq, time_s in zip(seqs, times):
+            voltage = None if rng.random() < 0.3 else float(rng.choice([3.8, 4.1, 4.19]))
+            current = float(rng.choice([-1.0, 0.05, 1.0, 1.1], p=[0.1, 0.1, 0.4, 0.4]))
+            rows.append(made.sample(session, int(seq), time_s, voltage=voltage, current=current, pwm=float(seq % 7), soc=None))
+    return tel.dedupe_samples(made.log_frame(spark, rows))
+
+
+@pytest.mark.parametrize("span", [1, 3, 50])
+def test_chunks_of_a_session_give_what_one_pass_gives(spark, span):
+    samples = random_sessions(spark, [400, 17, 1, 90, 90, 90], span)
+    sessions = made.session_frame(spark)
+    whole = tel.analyse(samples, sessions).toPandas().sort_values(["session_id", "seq"])
+    parts = tel.analyse(samples, sessions, span).toPandas().sort_values(["session_id", "seq"])
+    for column in ["state", "from_state", "slew_violation", "taper_over"]:
+        assert parts[column].tolist() == whole[column].tolist(), column
+    assert {"CHARGING_CC", "TRANSITION", "CHARGING_CV", "FULL"} <= set(whole["state"])
+    for column in ["dt", "estimated_soc", "prev_pwm"]:
+        assert np.allclose(parts[column], whole[column], rtol=0, atol=1e-9, equal_nan=True), column
+    for _, own in whole.groupby("session_id"):
+        steps = np.nan_to_num(own["current_a"] * own["dt"] / 3600 / own["capacity_ah"])
+        known = own["ocv_soc"].dropna()
+        assert np.allclose(own["estimated_soc"], loop_clamp(known.iloc[0] if len(known) else 0.0, steps), rtol=0, atol=1e-9)
+
+
+def test_intervals_reach_over_chunks(spark):
+    samples = random_sessions(spark, [60, 5], 4).select("session_id", "seq", "time_s")
+    got = previous_times(samples, 4).toPandas().sort_values(["session_id", "seq"])
+    assert got["prev_time"].fillna(-1).tolist() == got.groupby("session_id")["time_s"].shift().fillna(-1).tolist()
