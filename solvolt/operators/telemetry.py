@@ -158,6 +158,18 @@ def session_summary(analysed: DataFrame) -> DataFrame:
     return summary
 
 
+def estimate_accuracy(analysed: DataFrame) -> DataFrame:
+    """How far the estimated charge is from the measured one, per session with a measurement; positive means too high."""
+    error = F.col("estimated_soc") - F.col("soc")
+    return analysed.where(F.col("soc").isNotNull()).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("compared_samples"),
+        F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.max(F.abs(error)).alias("max_abs_error"),
+        F.max_by(error, "seq").alias("final_error"),
+    )
+
+
 def charger_summary(sessions_summary: DataFrame) -> DataFrame:
     """Per charger: sessions, samples, full sessions and violations, with a violation rate."""
     agg = sessions_summary.groupBy("charger_id").agg(

@@ -139,3 +139,8 @@ def charge_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def charger_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per charger: sessions, samples, full sessions, violations and violation rate."""
     return tel.charger_summary(charge_session_summary(spark, data_dir))
+
+
+def soc_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session with measured charge: how far the estimate is off, on average, at most and at the end."""
+    return tel.estimate_accuracy(_analysed(spark, data_dir))

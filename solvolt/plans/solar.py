@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from solvolt.operators import features as feat
 from solvolt.operators import generation as gen_ops
-from solvolt.operators import splits
+from solvolt.operators import plant_events, splits
 from solvolt.operators.weather import ingest_weather as _ingest_weather
 from solvolt.session import configure
 from solvolt.sources.tables import read_table
@@ -255,3 +255,23 @@ def model_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "split",
         *feat.FEATURES,
     )
+
+
+# Operation ------------------------------------------------------------------
+
+
+def outage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's outages with their span and the energy lost."""
+    return plant_events.outages(build_hourly_table(spark, data_dir), seasonal_profile(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a plant lacks output or weather, before any filling."""
+    (sites,) = _tables(spark, data_dir, "plant_sites")
+    return plant_events.coverage_gaps(ingest_generation(spark, data_dir), ingest_weather(spark, data_dir), sites)
+
+
+def monthly_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and capacity factor per month, of every plant and of all together."""
+    (sites,) = _tables(spark, data_dir, "plant_sites")
+    return plant_events.monthly_energy(ingest_generation(spark, data_dir), sites)

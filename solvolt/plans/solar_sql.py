@@ -287,3 +287,34 @@ FROM worst_ranked WHERE rank <= 50"""
 
 EXCLUDE_BLOCKED_HOURS = f"""WITH {FILLED_SERIES}
 SELECT * FROM filled WHERE ts NOT IN (SELECT ts FROM blocked_hours WHERE ts IS NOT NULL)"""
+
+# An outage is known by the last hour before it in which the plant produced.
+OUTAGE_EVENTS = f"""WITH hourly AS ({BUILD_HOURLY_TABLE}),
+profile AS ({SEASONAL_PROFILE}),
+silent AS (
+  SELECT h.plant, h.ts, (month(h.ts) % 12 + 3) // 3 AS season, hour(h.ts) AS hour,
+         (SELECT max(p.ts) FROM hourly p WHERE p.plant = h.plant AND p.ts < h.ts AND p.power_mwh > 0) AS produced_at
+  FROM hourly h WHERE h.power_mwh <= 0 AND h.irradiance_mj > 0.72
+)
+SELECT plant, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS outage_hours, sum(seasonal_hourly_median) AS lost_mwh
+FROM silent LEFT JOIN profile USING (plant, season, hour) GROUP BY plant, produced_at"""
+
+COVERAGE_GAPS = f"""WITH generation AS ({INGEST_GENERATION}), weather AS ({INGEST_WEATHER}),
+hours AS (SELECT plant, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM generation GROUP BY plant),
+flags AS (
+  SELECT h.plant, h.ts, g.power_mwh IS NULL AS generation_missing, w.station_id IS NULL AS weather_missing
+  FROM hours h JOIN plant_sites s USING (plant)
+  LEFT JOIN generation g ON g.plant = h.plant AND g.ts = h.ts LEFT JOIN weather w ON w.station_id = s.station_id AND w.ts = h.ts
+),
+changes AS (
+  SELECT *, (generation_missing, weather_missing) IS DISTINCT FROM lag((generation_missing, weather_missing)) OVER (PARTITION BY plant ORDER BY ts) AS begins
+  FROM flags
+),
+runs AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY plant ORDER BY ts) AS run FROM changes)
+SELECT plant, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hours, any_value(generation_missing) AS generation_missing, any_value(weather_missing) AS weather_missing
+FROM runs WHERE generation_missing OR weather_missing GROUP BY plant, run"""
+
+MONTHLY_ENERGY_REPORT = f"""WITH generation AS ({INGEST_GENERATION}),
+hours AS (SELECT plant, strftime(ts - INTERVAL 1 HOUR, '%Y-%m') AS month, power_mwh, CASE WHEN power_mwh IS NOT NULL THEN capacity_mw END AS capacity FROM generation JOIN plant_sites USING (plant))
+SELECT plant, month, sum(power_mwh) AS energy_mwh, count(power_mwh) AS measured_hours, sum(power_mwh) / nullif(sum(capacity), 0) AS capacity_factor
+FROM hours GROUP BY GROUPING SETS ((plant, month), (month))"""

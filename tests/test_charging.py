@@ -110,6 +110,12 @@ def test_session_summary_worked_out_by_hand(spark):
     assert rows[2]["samples"] == 4 and not rows[2]["reached_full"] and rows[2]["full_at_s"] is None
 
 
+def test_estimate_accuracy_worked_out_by_hand(spark):
+    rows = [(1, 0, 0.5, 0.5), (1, 1, 0.6, None), (1, 2, 0.7, 0.8), (2, 0, 0.4, None)]
+    (got,) = tel.estimate_accuracy(spark.createDataFrame(rows, "session_id long, seq long, estimated_soc double, soc double")).collect()
+    assert tuple(got) == pytest.approx((1, 2, -0.05, 0.05, 0.1, -0.1))
+
+
 def test_phases_never_go_back(spark, sf_medium):
     order = {s: i for i, s in enumerate(["IDLE", "CHARGING_CC", "TRANSITION", "CHARGING_CV", "FULL"])}
     tr = charging.phase_transitions(spark, sf_medium).toPandas().sort_values(["session_id", "seq"])

@@ -38,6 +38,9 @@ CASES = [
     ("chunk_error_metrics", reports.chunk_error_metrics, sql.CHUNK_ERROR_METRICS, ["plant", "chunk"]),
     ("trend_fit", reports.trend_fit, sql.TREND_FIT, ["plant"]),
     ("trend_points", reports.trend_points, sql.TREND_POINTS, ["plant", "point"]),
+    ("outage_events", solar.outage_events, sql.OUTAGE_EVENTS, ["plant", "start_ts"]),
+    ("coverage_gaps", solar.coverage_gaps, sql.COVERAGE_GAPS, ["plant", "start_ts"]),
+    ("monthly_energy_report", solar.monthly_energy_report, sql.MONTHLY_ENERGY_REPORT, ["plant", "month"]),
     ("worst_predictions", reports.worst_predictions, sql.WORST_PREDICTIONS, ["plant", "rank"]),
 ]
 
