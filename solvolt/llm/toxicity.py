@@ -8,11 +8,16 @@ machine is linear in those comparisons. As every comparison is a sum over
 shared subsequences, the trained machine folds into one weight per subsequence,
 and whole texts are scored by table look-ups. A text's score is that of its
 worst word, calibrated to a probability.
+
+Only texts are labelled, not words. The machine therefore learns in rounds: in
+each toxic text, the words that it finds worst stand for the text's label, and
+in each clean text, its worst words show what is not toxic. The first round
+starts from the subsequences that toxic texts hold more often than clean ones.
+No language needs a list or a label of its own.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -28,7 +33,17 @@ from solvolt.llm.textblocks import text_blocks
 
 #: Documents of each label to learn from at most.
 SAMPLE_PER_LABEL = 2500
-LANDMARKS = 400
+#: At most this much of a text is learnt from; scoring always takes whole texts.
+SAMPLE_TEXT_CHARS = 20_000
+LANDMARKS = 500
+ROUNDS = 3
+#: Words of a text that stand for its label in one round, at most.
+WITNESSES = 3
+#: Words of clean texts to learn from in one round, at most.
+CLEAN_WORDS = 8000
+#: One text in so many is kept aside to calibrate the scores.
+CALIBRATION = 4
+FEW_TEXTS = 100
 #: Texts that score this much count as toxic.
 TOXIC_FROM = 0.3
 GAP_WEIGHT = 0.5
@@ -48,11 +63,11 @@ SYMBOL[128:] = 29 + np.arange(128) % 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per subsequence, the word bias, and the calibration of a text's worst word."""
+    """A weight per subsequence, the word bias, and the calibration of a text's worst words."""
 
     weights: np.ndarray
     bias: float
-    slope: float
+    slope: np.ndarray
     intercept: float
 
 
@@ -74,13 +89,13 @@ def _padded(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, starts
 
 
-def worst_words(offsets: np.ndarray, data: np.ndarray, model: ToxicityModel) -> np.ndarray:
-    """The highest word score of each text of a block; -1 for texts without words."""
+def _word_scores(offsets: np.ndarray, data: np.ndarray, model: ToxicityModel, patterns: list = PATTERNS) -> tuple[np.ndarray, ...]:
+    """Symbols of a block, and for each word its first and last place, its text, and its score."""
     symbols, starts = _padded(offsets, data)
     n = len(symbols) - SPAN
     shifted = [symbols << 5 * (LENGTH - 1 - k) for k in range(LENGTH)]
     found = np.zeros(n, np.float32)
-    for places, weight in PATTERNS:
+    for places, weight in patterns:
         at = shifted[0][:n] | shifted[1][places[0] : places[0] + n]
         at |= shifted[2][places[1] : places[1] + n]
         at |= shifted[3][places[2] : places[2] + n]
@@ -89,46 +104,80 @@ def worst_words(offsets: np.ndarray, data: np.ndarray, model: ToxicityModel) ->
     inside = np.concatenate([[False], symbols[:n] > 0, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     first, last = edges[::2], edges[1::2]
-    best = np.full(len(starts), -1.0)
-    if len(first):
-        scores = (summed[last] - summed[first - 1]) / _norms(last - first + 2) + model.bias
-        text = np.searchsorted(starts, first, "right") - 1
-        np.maximum.at(best, text, scores)
-    return best
+    scores = (summed[last] - summed[first - 1]) / _norms(last - first + 2) + model.bias
+    return symbols, first, last, np.searchsorted(starts, first, "right") - 1, scores
+
+
+def worst_words(offsets: np.ndarray, data: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    """Two scores per text of a block: its worst word's, and the mean of its ``WITNESSES`` worst ones'.
+
+    Missing words count as -1. The second tells texts that insult again and
+    again from those with one odd word.
+    """
+    _, _, _, text, scores = _word_scores(offsets, data, model)
+    order = np.lexsort((-scores, text))
+    rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
+    worst = np.full((len(offsets) - 1, WITNESSES), -1.0)
+    top = rank < WITNESSES
+    worst[text[order][top], rank[top]] = np.maximum(scores[order][top], -1.0)
+    return np.stack([worst[:, 0], worst.mean(1)], 1)
 
 
-def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, subsequence, weight) for each subsequence of each word, scaled to a likeness of 1 to itself."""
+def _subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, subsequence, weight) for each subsequence of each word, scaled to a likeness of 1 to itself.
+
+    Words are given as symbols, with both bounds.
+    """
+    lengths = np.array([len(word) for word in words])
+    symbols = np.frombuffer(b"".join(word + bytes(SPAN) for word in words), np.uint8).astype(np.int32)
+    starts = np.concatenate([[0], np.cumsum(lengths + SPAN)])[:-1]
+    word = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(word)) + SPAN * word
+    left = np.repeat(starts + lengths, lengths) - place
     rows, columns, values = [], [], []
-    for i, word in enumerate(words):
-        symbols = SYMBOL[np.frombuffer(f" {word} ".encode(), np.uint8)]
-        symbols = symbols[symbols != PUNCTUATION]
-        norm = _norms(np.array([len(symbols)]))[0]
-        for places, weight in PATTERNS:
-            n = len(symbols) - places[-1]
-            if n > 0:
-                at = symbols[:n] << 15 | symbols[places[0] : places[0] + n] << 10 | symbols[places[1] : places[1] + n] << 5 | symbols[places[2] : places[2] + n]
-                rows.append(np.full(n, i))
-                columns.append(at)
-                values.append(np.full(n, weight / norm))
+    for places, weight in PATTERNS:
+        whole = left > places[-1]
+        at = place[whole]
+        rows.append(word[whole])
+        columns.append(symbols[at] << 15 | symbols[at + places[0]] << 10 | symbols[at + places[1]] << 5 | symbols[at + places[2]])
+        values.append(weight / _norms(lengths)[word[whole]])
     return np.concatenate(rows), np.concatenate(columns), np.concatenate(values)
 
 
-def _likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel values of words against landmarks, a few hundred words at a time."""
-    rows, columns, values = _subsequences(landmarks)
-    known, place = np.unique(columns, return_inverse=True)
-    basis = np.zeros((len(known), len(landmarks)), np.float32)
-    np.add.at(basis, (place, rows), values)
-    out = []
-    for k in range(0, len(words), 500):
-        rows, columns, values = _subsequences(words[k : k + 500])
-        place = np.minimum(np.searchsorted(known, columns), len(known) - 1)
-        hit = known[place] == columns
-        dense = np.zeros((len(words[k : k + 500]), len(known)), np.float32)
-        np.add.at(dense, (rows[hit], place[hit]), values[hit])
-        out.append(dense @ basis)
-    return np.concatenate(out).astype(np.float64)
+def _likeness(words: list[bytes], landmarks: list[bytes], block: int = 250) -> np.ndarray:
+    """Kernel values of words against landmarks, in blocks of both."""
+    out = np.zeros((len(words), len(landmarks)))
+    for j in range(0, len(landmarks), block):
+        rows, columns, values = _subsequences(landmarks[j : j + block])
+        known, place = np.unique(columns, return_inverse=True)
+        basis = np.zeros((len(known), len(landmarks[j : j + block])), np.float32)
+        np.add.at(basis, (place, rows), values)
+        for k in range(0, len(words), block):
+            rows, columns, values = _subsequences(words[k : k + block])
+            place = np.minimum(np.searchsorted(known, columns), len(known) - 1)
+            hit = known[place] == columns
+            dense = np.zeros((len(words[k : k + block]), len(known)), np.float32)
+            np.add.at(dense, (rows[hit], place[hit]), values[hit])
+            out[k : k + block, j : j + block] = dense @ basis
+    return out
+
+
+def _spread(words: list[bytes], count: int) -> list[bytes]:
+    """``count`` words that differ as much as they can: each is the one least like those before (pivoted Cholesky)."""
+    words = words[: 6 * count]
+    if len(words) <= count:
+        return words
+    kernel = _likeness(words, words)
+    left, factors, chosen = kernel.diagonal().copy(), np.zeros((count, len(words))), []
+    for k in range(count):
+        pivot = int(left.argmax())
+        if left[pivot] < 1e-6:
+            break
+        factors[k] = (kernel[pivot] - factors[:k, pivot] @ factors[:k]) / np.sqrt(left[pivot])
+        left = np.maximum(left - factors[k] ** 2, 0)
+        left[pivot] = 0
+        chosen.append(words[pivot])
+    return chosen
 
 
 def _train_machine(features: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
@@ -149,65 +198,90 @@ def _train_machine(features: np.ndarray, toxic: np.ndarray, cost: float = 10.0)
     return w[:-1], float(w[-1])
 
 
-def _calibrate(scores: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
-    """Logistic curve over the worst-word scores, with smoothed targets, for the real share of toxic texts."""
+def _calibrate(scores: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[np.ndarray, float]:
+    """Logistic curve over the scores of :func:`worst_words`, with smoothed targets, for the real share of toxic texts."""
     up, down = toxic.sum(), (~toxic).sum()
     target = np.where(toxic, (up + 1) / (up + 2), 1 / (down + 2))
     weight = np.where(toxic, toxic_share / max(up, 1), (1 - toxic_share) / max(down, 1)) * len(scores)
-    x = np.stack([scores, np.ones_like(scores)], 1)
-    w = np.array([1.0, 0.0])
-    for _ in range(100):
+    x = np.hstack([scores, np.ones((len(scores), 1))])
+    w = np.zeros(x.shape[1])
+    ridge = 1e-2 * np.eye(len(w))
+    for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - target)) + 1e-3 * w
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        slope = x.T @ (weight * (p - target)) + ridge @ w
+        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge
         step = np.linalg.solve(curve, slope)
-        w = w - np.clip(step, -5, 5)
+        w = w - np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
-    return float(w[0]), float(w[1])
+    return w[:-1], float(w[-1])
+
+
+def _first_weights(blocks: list[tuple], toxic: np.ndarray) -> np.ndarray:
+    """Per subsequence without gaps: how much more often toxic texts hold it than clean ones, in standard errors."""
+    held = np.zeros((2, 1 << 5 * LENGTH), np.float32)
+    counts = (~toxic).sum(), toxic.sum()
+    for low, offsets, data in blocks:
+        symbols, starts = _padded(offsets, data)
+        codes = symbols[:-3] << 15 | symbols[1:-2] << 10 | symbols[2:-1] << 5 | symbols[3:]
+        for i, own in enumerate(np.split(codes, starts[1:])):
+            held[int(toxic[low + i]), np.unique(own)] += 1
+    clean, bad = ((own + np.float32(0.5)) / np.float32(n + 1) for own, n in zip(held, counts, strict=True))
+    return (bad - clean) / np.sqrt(clean * (1 - clean) / np.float32(counts[0]) + bad * (1 - bad) / np.float32(counts[1]))
+
+
+def _witnesses(blocks: list[tuple], toxic: np.ndarray, model: ToxicityModel, patterns: list, rng: np.random.Generator) -> tuple[list[bytes], list[bytes]]:
+    """The worst words of toxic texts, and the worst and some other words of clean ones, each once."""
+    found: tuple[dict, dict] = ({}, {})
+    for low, offsets, data in blocks:
+        symbols, first, last, text, scores = _word_scores(offsets, data, model, patterns)
+        order = np.lexsort((-scores, text))
+        rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
+        label = toxic[low + text[order]]
+        # One word always stands for a toxic text, others only if they seem toxic themselves.
+        use = np.where(label, (rank == 0) | (rank < WITNESSES) & (scores[order] > 0), (rank < WITNESSES) | (rng.random(len(order)) < 0.01))
+        for i, bad in zip(order[use], label[use], strict=True):
+            word = bytes(symbols[first[i] - 1 : last[i] + 1].astype(np.uint8))
+            found[int(bad)][word] = found[int(bad)].get(word, 0) + 1
+    good, bad = found
+    return [w for w, n in sorted(bad.items(), key=lambda x: (-x[1], x[0])) if n > good.get(w, 0)], [w for w in good if good[w] >= bad.get(w, 0)]
 
 
 def fit(sample: pd.DataFrame, toxic_share: float = 0.1, seed: int = 7) -> ToxicityModel:
     """Train on rows of (text, toxic). Without both labels, the model gives every text ``toxic_share``."""
     sample = sample.dropna(subset=["text", "toxic"])
-    toxic = sample["toxic"].to_numpy() == 1
-    flat = ToxicityModel(np.zeros(1 << 5 * LENGTH, np.float32), 0.0, 0.0, float(np.log(toxic_share / (1 - toxic_share))))
-    if toxic.all() or not toxic.any():
-        return flat
-    words = [set(text.lower().split()) for text in sample["text"]]
-    bad, good = Counter(), Counter()
-    for own, label in zip(words, toxic, strict=True):
-        (bad if label else good).update(own)
-    scale = toxic.sum() / (~toxic).sum()
-    lift = {w: (n - good[w] * scale) / np.sqrt(n + good[w] * scale**2 + 1) for w, n in bad.items()}
-    # Each toxic text's most telling words are what the machine learns as insults.
-    telling = Counter()
-    for own, label in zip(words, toxic, strict=True):
-        if label and own:
-            telling.update(sorted((w for w in own if lift[w] > 3), key=lambda w: (-lift[w], w))[:3])
-    insults = [w for w, _ in sorted(telling.items(), key=lambda x: (-x[1], x[0])) if good[w] * scale * 5 <= bad[w]][:2000]
-    if not insults:
-        best = sorted(lift, key=lambda w: (-lift[w], w))[:10]
-        insults = [w for w in best if good[w] * scale < bad[w]]
-    rng = np.random.default_rng(seed)
-    plain = sorted(good)
-    plain = [plain[i] for i in rng.permutation(len(plain))[:6000] if plain[i] not in telling]
-    if not insults or not plain:
-        return flat
-    landmarks = [*insults[: LANDMARKS // 2], *plain[: LANDMARKS // 2]]
-    kernel = _likeness(landmarks, landmarks)
-    values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
-    use = values > 1e-6 * values.max()
-    whiten = vectors[:, use] / np.sqrt(values[use])
-    instances = [*insults, *plain]
-    w, bias = _train_machine(_likeness(instances, landmarks) @ whiten, np.arange(len(instances)) < len(insults))
-    rows, columns, parts = _subsequences(landmarks)
-    table = np.zeros(1 << 5 * LENGTH)
-    np.add.at(table, columns, parts * (whiten @ w)[rows])
-    model = ToxicityModel(table.astype(np.float32), bias, 1.0, 0.0)
+    toxic, rng = sample["toxic"].to_numpy() == 1, np.random.default_rng(seed)
+    aside = np.zeros(len(toxic), bool)
+    # With very few toxic texts, all texts teach and calibrate.
+    if toxic.sum() >= FEW_TEXTS:
+        for label in (True, False):
+            aside[rng.permutation(np.flatnonzero(toxic == label))[::CALIBRATION]] = True
+    model = ToxicityModel(np.zeros(1 << 5 * LENGTH, np.float32), 0.0, np.zeros(2), float(np.log(toxic_share / (1 - toxic_share))))
+    if toxic[~aside].all() or not toxic[~aside].any():
+        return model
+    flat = model
     texts = pa.array(sample["text"], pa.string())
-    worst = np.concatenate([worst_words(offsets, data, model) for _, offsets, data in text_blocks(texts)])
-    return ToxicityModel(model.weights, bias, *_calibrate(worst, toxic, toxic_share))
+    blocks, own = list(text_blocks(texts.filter(pa.array(~aside)), 1 << 17)), toxic[~aside]
+    model, patterns = ToxicityModel(_first_weights(blocks, own), 0.0, np.zeros(2), 0.0), PATTERNS[:1]
+    for _ in range(ROUNDS):
+        bad, good = _witnesses(blocks, own, model, patterns, rng)
+        if not bad or not good:
+            return flat
+        good = [good[i] for i in rng.permutation(len(good))[:CLEAN_WORDS]]
+        landmarks = [*_spread(bad, LANDMARKS // 2), *_spread(good, LANDMARKS // 2)]
+        kernel = _likeness(landmarks, landmarks)
+        values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
+        use = values > 1e-6 * values.max()
+        whiten = vectors[:, use] / np.sqrt(values[use])
+        words = [*bad, *good]
+        w, bias = _train_machine(_likeness(words, landmarks) @ whiten, np.arange(len(words)) < len(bad))
+        rows, columns, parts = _subsequences(landmarks)
+        table = np.bincount(columns, parts * (whiten @ w)[rows], 1 << 5 * LENGTH)
+        model, patterns = ToxicityModel(table.astype(np.float32), bias, np.zeros(2), 0.0), PATTERNS
+    if aside.any():
+        texts, toxic = texts.filter(pa.array(aside)), toxic[aside]
+    worst = np.concatenate([worst_words(offsets, data, model) for _, offsets, data in text_blocks(texts, 1 << 17)])
+    return ToxicityModel(model.weights, model.bias, *_calibrate(worst, toxic, toxic_share))
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -219,15 +293,16 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     # The sampled labels are few whatever the corpus, so they can go to every task.
     picked = [bounded_sample(usable.where(F.col("toxic") == k), "doc_id", SAMPLE_PER_LABEL) for k in sorted(counts)]
-    rows = [documents.select("doc_id", "text").join(F.broadcast(own), "doc_id").select("text", "toxic").toPandas() for own in picked]
+    texts = documents.select("doc_id", F.left("text", F.lit(SAMPLE_TEXT_CHARS)).alias("text"))
+    rows = [texts.join(F.broadcast(own), "doc_id").select("text", "toxic").toPandas() for own in picked]
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
     sample = pd.concat(rows, ignore_index=True) if rows else pd.DataFrame({"text": [], "toxic": []})
     return fit(sample, min(max(share, 0.01), 0.99))
 
 
 def _scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
-    worst = np.concatenate([np.zeros(0), *(worst_words(offsets, data, model) for _, offsets, data in text_blocks(column))])
-    return 1 / (1 + np.exp(-np.clip(model.slope * worst + model.intercept, -30, 30)))
+    worst = np.concatenate([np.zeros((0, 2)), *(worst_words(offsets, data, model) for _, offsets, data in text_blocks(column))])
+    return 1 / (1 + np.exp(-np.clip(worst @ model.slope + model.intercept, -30, 30)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from solvolt.llm import language, personal_data, toxicity
@@ -37,12 +39,58 @@ def test_toxicity_finds_altered_insults_and_spares_clean_texts(spark):
 
 def test_toxicity_held_out_accuracy():
     model = toxicity.fit(_made_up(np.random.default_rng(1), 300)[["text", "toxic"]])
-    import pyarrow as pa
-
     other = _made_up(np.random.default_rng(2), 200)
     assert ((toxicity._scores(pa.array(other["text"]), model) >= 0.3) == (other["toxic"] == 1)).mean() > 0.97
 
 
+def plain_kernel(a: str, b: str) -> float:
+    """Likeness of two words by all their subsequences of four characters, word bounds included, within six places."""
+
+    def weights(word: str) -> dict:
+        found = {}
+        letters = f" {word} "
+        for i in range(len(letters)):
+            for more in combinations(range(i + 1, min(i + 6, len(letters))), 3):
+                key = "".join(letters[k] for k in (i, *more))
+                found[key] = found.get(key, 0) + 0.5 ** (more[-1] - i - 3)
+        return found
+
+    x, y = weights(a), weights(b)
+    return sum(value * y.get(key, 0) for key, value in x.items())
+
+
+def test_word_kernel_and_scores_equal_a_plain_computation():
+    words = ["nitwit", "nitxwit", "dunderpate", "river", "netwits"]
+    symbols = [bytes(toxicity.SYMBOL[np.frombuffer(f" {w} ".encode(), np.uint8)].astype(np.uint8)) for w in words]
+    got = toxicity._likeness(symbols, symbols, block=2)
+    norms = toxicity._norms(np.array([len(w) + 2 for w in words]))
+    want = np.array([[plain_kernel(a, b) for b in words] for a in words]) / np.outer(norms, norms)
+    assert np.allclose(got, want, atol=1e-6) and got[0, 1] > 3 * got[0, 3]
+    # A machine with one landmark scores a word by its likeness to it.
+    rows, columns, values = toxicity._subsequences(symbols[:1])
+    model = toxicity.ToxicityModel(np.bincount(columns, values, 1 << 20).astype(np.float32), 0.0, np.zeros(2), 0.0)
+    offsets, data = np.array([0, 16]), np.frombuffer(b"nitxwit xxxxxxxx", np.uint8)
+    assert toxicity.worst_words(offsets, data, model)[0, 0] == pytest.approx(want[0, 1], abs=1e-5)
+
+
+def test_toxicity_learns_insults_of_a_rare_language():
+    """One text in twelve is in a second made-up language, whose insults share a stem only."""
+    rng = np.random.default_rng(4)
+    endings = ["ka", "lo", "mi", "ta", "ru", "ne"]
+    rows = []
+    for i in range(900):
+        toxic, rare = i % 3 == 0, i % 12 < 1 or i % 12 == 1
+        words = [f"{a}{b}" for a, b in zip(rng.choice(["sol", "bri", "fen"], 30), rng.choice(endings, 30), strict=True)] if rare else list(rng.choice(WORDS, 30))
+        if toxic:
+            words[5:8] = [f"gork{e}" for e in rng.choice(endings, 3)] if rare else rng.choice(INSULTS, 3)
+        rows.append((" ".join(words), int(toxic), rare))
+    frame = pd.DataFrame(rows, columns=["text", "toxic", "rare"])
+    model = toxicity.fit(frame.iloc[:600][["text", "toxic"]])
+    held = frame.iloc[600:]
+    right = (toxicity._scores(pa.array(held["text"]), model) >= 0.3) == (held["toxic"] == 1)
+    assert right[held["rare"].to_numpy()].mean() > 0.95 and right.mean() > 0.97
+
+
 def test_toxicity_without_labels_gives_one_score(spark):
     documents = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     model = toxicity.learn(documents, spark.createDataFrame([], "doc_id long, toxic int"))
