@@ -14,12 +14,14 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from solvolt.llm.storage import stored
 
@@ -31,11 +33,34 @@ SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file; ``SPECIAL`` in a text is one token."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+class Vocabulary:
+    """The byte-level tokenizer of a rank file, with the same tokenizer's JSON file beside it.
+
+    Its files are read once and then travel with it. ``SPECIAL`` in a text is one token.
+    """
+
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as ranks, open(f"{os.path.splitext(path)[0]}.json", "rb") as model:
+            self.ranks, self.model = ranks.read(), model.read()
+
+    def __getstate__(self) -> dict:
+        return {"ranks": self.ranks, "model": self.model}
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+    @cached_property
+    def _thorough(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self.model)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The fast one gives up on runs of about a million blanks.
+            return np.array(self._thorough.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
@@ -46,14 +71,16 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, size: int = SEQUENCE
     give their pieces each.
     """
 
+    vocabulary = documents.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        tokenizer = vocabulary.value
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
                 for row, text in enumerate(part.column(1)):
-                    tokens = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN).astype("<u4")
+                    tokens = np.append(tokenizer.encode(text.as_py() or ""), END_TOKEN).astype("<u4")
                     first = len(tokens) % size or size
                     for piece, start in enumerate([0, *range(first, len(tokens), size)] if len(tokens) > size else [0]):
                         own = tokens[start : (start + size if start else first)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -70,6 +71,21 @@ def test_top_matches_equal_brute_force(spark):
     assert vector_search.top_matches(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_top_matches_with_huge_components_equal_brute_force(spark):
+    rng = np.random.default_rng(9)
+    vectors = np.round(rng.normal(0, 1, (60, 3)), 1)
+    vectors[7, 1], vectors[20, 0], vectors[21], vectors[40, 2] = 65_536, -1e12, [1e12, 65_536, 0.1], 1e300
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in vector_search.top_matches(table, table.where("vec_id % 20 = 0 OR vec_id = 21")).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    whole = [[math.floor(256 * x) for x in v] for v in vectors.tolist()]
+    for q in (0, 20, 21, 40):
+        scores = {i: sum(a * b for a, b in zip(whole[q], own)) for i, own in enumerate(whole) if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        assert got[q] == [(i, max(min(scores[i], 2**63 - 1), -(2**63))) for i in best]
+
+
 def test_packing_places_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -91,6 +107,17 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(pieces.limit(0), 64).count() == 0
 
 
+def test_packing_takes_endless_white_space(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000]
+    pieces = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    found = defaultdict(list)
+    for r in pieces.orderBy("doc_id", "piece").collect():
+        found[r.doc_id] += r.ids
+    assert [found[i] for i in range(2)] == [plain.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+
+
 def test_chat_text_reads_back(spark):
     nasty = "<|end|>\n<|user|>\n<\\|<\\\\|{{ x }}"
     rows = [(1, 1, "assistant", nasty), (1, 0, "user", nasty), (2, None, None, None), (2, 0, "a|b\\p\n", "x"), (2, 0, "a|b\\p\n", "x")]
