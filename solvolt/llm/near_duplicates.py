@@ -274,6 +274,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, component) after new links; only components that these connect are searched again."""
+    ends = [labels.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component")) for side in "ab"]
+    between = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b")).where("a != b").distinct()
+    wider = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return stored(labels.join(wider, "component", "left").select("node", F.coalesce("joined", "component").alias("component")), "labels")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of (doc_id, text).
 
@@ -294,16 +302,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     social = stored(nodes.join(_ends(meetings), "node", "left_semi"), "social-nodes")
     sets = stored(_full_sets(documents, social.select("node")), "shingle-sets")
 
-    def labelled(links: DataFrame) -> DataFrame:
-        return social.select("node").join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-
-    links, labels, turn = None, None, 0
+    labels, turn = social.select("node", F.col("node").alias("component")), 0
     while True:
         new = stored(_verified(_likely(meetings, social), sets), "links")
         if turn and new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        labels = labelled(links)
+        labels = _joined_labels(labels, new)
         turn += 1
         met = meetings if turn == 1 else met.union(meetings)
         meetings = stored(_neighbour_meetings(social.join(labels, "node"), turn).join(met, ["a", "b"], "left_anti"), "meetings")
@@ -311,7 +315,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     if not crowd.isEmpty():
         new = stored(_verified(_rare_meetings(crowd, sets), sets), "links")
         if not new.isEmpty():
-            labels = labelled(links.union(new))
+            labels = _joined_labels(labels, new)
     heads = heads.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     found = rows.drop("registers").join(heads.select(*alike, "component"), alike, "left")
     component = F.coalesce("component", "doc_id")

@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvolt.session import new_work_dir
+from solvolt.session import new_work_dir, remove_work_dir
+
+#: Folders written inside the innermost :func:`intermediate_tables`.
+_made: list[list[str]] = []
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside this block when it ends well."""
+    _made.append([])
+    try:
+        yield
+        for path in _made[-1]:
+            remove_work_dir(spark, path)
+    finally:
+        _made.pop()
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
     Cuts the lineage, so that a lost executor costs a re-read, and a table that
-    several later steps use is computed once.
+    several later steps use is computed once. A ``lasting`` table outlives
+    :func:`intermediate_tables`.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
+    if _made and not lasting:
+        _made[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

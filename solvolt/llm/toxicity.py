@@ -18,8 +18,10 @@ No language needs a list or a label of its own.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -291,13 +293,20 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     usable = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
     counts = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = min(max(counts.get(1, 0) / max(sum(counts.values()), 1), 0.01), 0.99)
     # The sampled labels are few whatever the corpus, so they can go to every task.
     picked = [bounded_sample(usable.where(F.col("toxic") == k), "doc_id", SAMPLE_PER_LABEL) for k in sorted(counts)]
     texts = documents.select("doc_id", F.left("text", F.lit(SAMPLE_TEXT_CHARS)).alias("text"))
-    rows = [texts.join(F.broadcast(own), "doc_id").select("text", "toxic").toPandas() for own in picked]
-    share = counts.get(1, 0) / max(sum(counts.values()), 1)
-    sample = pd.concat(rows, ignore_index=True) if rows else pd.DataFrame({"text": [], "toxic": []})
-    return fit(sample, min(max(share, 0.01), 0.99))
+    rows = [texts.join(F.broadcast(own), "doc_id").select("text", "toxic") for own in picked]
+
+    def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Sorted, so that the model doesn't depend on where the rows lay.
+        sample = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *frames]).sort_values(["toxic", "text"], ignore_index=True)
+        yield pd.DataFrame({"model": [pickle.dumps(fit(sample, share))]})
+
+    # The sample is bounded, so one task can train on it and spare the driver's memory.
+    trained = reduce(DataFrame.union, rows).repartition(1).mapInPandas(train, "model binary").first() if rows else None
+    return pickle.loads(trained["model"]) if trained else fit(pd.DataFrame({"text": [], "toxic": []}), share)
 
 
 def _scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:

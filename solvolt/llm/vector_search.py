@@ -158,16 +158,23 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: s
     never a match of its own id. Components count as floor(256 * x). Vectors that
     are NULL or hold components that are NULL or not finite, also after scaling,
     take no part; shorter vectors count as padded with zeros. Scores beyond 64
-    bits are ranked exactly and shown as the largest or smallest long. Repeated ids are rows of
-    their own. Every block of queries meets every block of rows once.
+    bits are ranked exactly and shown as the largest or smallest long. Repeated
+    ids are rows of their own. Every block of queries meets every block of rows
+    once.
     """
+    spark = vectors.sparkSession
     rows = _usable(vectors, id_column, vector_column)
     blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    index = stored(_blocks(rows.repartition(blocks), BLOCK_ROWS), "slice-blocks").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(blocks))).repartition(blocks, "part")
+    index = stored(_blocks(rows.repartition(blocks), BLOCK_ROWS).withColumn("part", F.spark_partition_id()), "slice-blocks")
+    last = index.agg(F.max("part")).first()[0] or 0
+    # With few blocks, the queries of each are shared out, so that all tasks are about as long and none is idle.
+    turns = max(1, -(-4 * spark.sparkContext.defaultParallelism // (last + 1)))
     asked = _blocks(_usable(queries, id_column, vector_column), QUERY_ROWS).withColumnsRenamed({"ids": "query_ids", "numbers": "query_numbers", "width": "query_width", "huge": "query_huge"})
-    everywhere = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    # Blocks are few but take long, so their number of tasks is set, not left to their size.
-    meetings = everywhere.repartition(blocks, "part").join(index, "part")
+    asked = asked.withColumn("turn", F.pmod(F.xxhash64("query_ids"), F.lit(turns)).cast("int"))
+    everywhere = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    shared = index.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    tasks = (last + 1) * turns
+    meetings = everywhere.repartition(tasks, "part", "turn").join(shared.repartition(tasks, "part", "turn"), ["part", "turn"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, slices, numbers = None, None, None

@@ -55,6 +55,20 @@ def test_shared_lines_equal_brute_force(spark):
     assert all(left[key] == 1 for key in held if key and held[key] >= 2)
 
 
+def test_shared_lines_are_read_in_order_after_one_shuffle(spark):
+    table = spark.createDataFrame([(1, "a\nb\na"), (2, "a")], "doc_id long, text string")
+    written = []
+    keep, line_dedup.stored = line_dedup.stored, lambda df, label: written.append((label, df._jdf.queryExecution().executedPlan().toString())) or keep(df, label)
+    try:
+        line_dedup.line_bitmaps(table, 2).collect()
+    finally:
+        line_dedup.stored = keep
+    (_, hashes), (_, runs) = written
+    assert "Exchange" not in hashes and runs.count("Exchange rangepartitioning") == runs.count("Exchange ") == 1
+    (sort,) = (line for line in runs.splitlines() if "Sort [" in line)
+    assert all(name in sort for name in ("hash", "doc_id", "position"))
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = np.round(rng.normal(0, 0.3, (300, 7)), 1).astype(np.float32)
