@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvolt.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
-from solvolt.llm.storage import stored
+from solvolt.llm.storage import intermediate_tables, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``; each stage's result is written before the next begins."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")
+        with intermediate_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}", lasting=True)
     return docs
