@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solvolt.llm.storage import stored
 from solvolt.llm.textblocks import SHINGLE_WORDS, shingles, text_blocks, word_hashes
 
 LEAST_CONTAINED = Fraction(3, 4)
@@ -131,7 +132,10 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, least: Fractio
 
         return documents.mapInArrow(clean, documents.schema)
 
-    return reduce(without, _item_groups(benchmark, least), documents)
+    for group, indexes in enumerate(_item_groups(benchmark, least)):
+        # Stored in between, so that no task holds more than one group of items.
+        documents = without(stored(documents, "uncontaminated") if group else documents, indexes)
+    return documents
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
