@@ -173,9 +173,15 @@ def drop_outliers(flagged: DataFrame) -> DataFrame:
     return flagged.where(~F.coalesce(F.col("outlier"), F.lit(False)))
 
 
-def add_lag_features(df: DataFrame) -> DataFrame:
-    df = tsx.lags(df, KEYS, "power_mwh", DAILY_LAG_ROWS, "power_lag_{}h")
-    return tsx.lags(df, KEYS, "power_mwh", HOURLY_LAG_ROWS, "power_lag_{}h")
+def add_lag_features(df: DataFrame, by: str = "rows") -> DataFrame:
+    """Earlier power of the same plant: so many rows before, or with ``by="time"``, so many hours.
+
+    Across missing hours, rows reach further back than their names say, while
+    lags by time are NULL.
+    """
+    lags = {"rows": tsx.lags, "time": tsx.lags_by_time}[by]
+    df = lags(df, KEYS, "power_mwh", DAILY_LAG_ROWS, "power_lag_{}h")
+    return lags(df, KEYS, "power_mwh", HOURLY_LAG_ROWS, "power_lag_{}h")
 
 
 def add_rolling_means(df: DataFrame) -> DataFrame:
@@ -217,6 +223,27 @@ def seasonal_profile(df: DataFrame, keys: list[str] | None = None, exact: bool =
     )
 
 
+def profile_sketches(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """What a month adds to the seasonal profile: per hour of day, the sum, the count and a quantile sketch of power.
+
+    A table of these, one partition per ``period``, can grow month by month.
+    """
+    period = F.date_format("ts", "yyyy-MM").alias("period")
+    return df.where("power_mwh IS NOT NULL").groupBy(*(keys or KEYS), period, "season", "hour").agg(
+        F.sum("power_mwh").alias("total"), F.count("power_mwh").alias("rows"), F.kll_sketch_agg_double("power_mwh", 400).alias("sketch")
+    )
+
+
+def profile_from_sketches(sketches: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The seasonal profile over all periods: exact means, and quartiles that are values of the data close to the exact rank."""
+    merged = sketches.groupBy(*(keys or KEYS), F.col("season").cast("long").alias("season"), F.col("hour").cast("long").alias("hour")).agg(
+        (F.sum("total") / F.sum("rows")).alias("seasonal_hourly_mean"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    ranks = {"seasonal_hourly_median": 0.5, "seasonal_hourly_q25": 0.25, "seasonal_hourly_q75": 0.75}
+    quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name) for name, rank in ranks.items()]
+    return merged.select(*(keys or KEYS), "season", "hour", "seasonal_hourly_mean", *quartiles)
+
+
 def join_profile(df: DataFrame, profile: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Left join of the profile on (plant, season, hour); the profile is small per plant."""
     keys = keys or KEYS

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from solvolt.functions.timefn import epoch_seconds
+
 
 def ordered(keys: Sequence[str], order: str = "ts") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)
@@ -47,6 +49,12 @@ def lags(df: DataFrame, keys: Sequence[str], col: str, offsets: Sequence[int], f
     return df.withColumns({fmt.format(k): F.lag(F.col(col), k).over(w) for k in offsets})
 
 
+def lags_by_time(df: DataFrame, keys: Sequence[str], col: str, hours: Sequence[int], fmt: str, order: str = "ts") -> DataFrame:
+    """``col`` exactly ``k`` hours earlier, for each ``k``; NULL where the series has no row at that time."""
+    w = Window.partitionBy(*keys).orderBy(epoch_seconds(F.col(order)).cast("long"))
+    return df.withColumns({fmt.format(k): F.max(F.col(col)).over(w.rangeBetween(-3600 * k, -3600 * k)) for k in hours})
+
+
 def rolling_mean(keys: Sequence[str], col: str, n: int = 3, order: str = "ts") -> Column:
     """Mean over the row and up to ``n - 1`` rows before it."""
     return F.avg(F.col(col)).over(ordered(keys, order).rowsBetween(-(n - 1), 0))

@@ -186,6 +186,11 @@ def approx_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.seasonal_profile(_filled_calendar(spark, data_dir), exact=False)
 
 
+def growing_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal profile put together from one sketch per month, as a table that grows would do it."""
+    return feat.profile_from_sketches(feat.profile_sketches(_filled_calendar(spark, data_dir)))
+
+
 def join_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled plant-hour with its seasonal-hour profile values."""
     cal = _filled_calendar(spark, data_dir)

@@ -22,11 +22,6 @@ labelled AS (
   FROM classified c LEFT JOIN (SELECT DISTINCT plant FROM plant_sites) s ON c.plant_label = s.plant
 )"""
 
-_HOURS = ",\n".join(
-    f"    (SELECT max(h{k}) FROM winners w WHERE w.plant_label = d.plant_label AND w.day_date = d.day_date) AS h{k}"
-    for k in range(1, 25)
-)
-
 _UNPIVOT_DAILY = " UNION ALL\n".join(
     f"  SELECT plant_label AS plant, CAST(day_date AS TIMESTAMP) + INTERVAL {k} HOUR AS ts, h{k} AS power_mwh, src_file FROM daily"
     for k in range(1, 25)

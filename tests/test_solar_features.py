@@ -136,3 +136,26 @@ def test_quality_counts_add_up_the_flags(spark, sf_small):
     got = solar.quality_counts(spark, sf_small).toPandas().set_index("plant")
     assert (got["outage_rows"] == flags["outage", "sum"]).all() and (got["low_clearness_rows"] == flags["low_clearness", "sum"]).all()
     assert (got["surviving_rows"] == flags["outlier", "size"] - flags["outlier", "sum"]).all() and got["outlier_rows"].sum() > 0
+
+
+def test_lags_by_time_stop_at_gaps(spark):
+    rows = [("P", hour(k), float(k)) for k in (0, 1, 2, 4, 5, 26)]
+    table = spark.createDataFrame(rows, "plant string, ts timestamp_ntz, power_mwh double")
+    by_time = {r.ts: (r.power_lag_1h, r.power_lag_24h) for r in feat.add_lag_features(table, by="time").collect()}
+    by_rows = {r.ts: r.power_lag_1h for r in feat.add_lag_features(table).collect()}
+    assert by_time == {hour(0): (None, None), hour(1): (0.0, None), hour(2): (1.0, None), hour(4): (None, None), hour(5): (4.0, None), hour(26): (None, 2.0)}
+    assert by_rows[hour(4)] == 2.0 and by_rows[hour(26)] == 5.0
+
+
+def test_profile_grows_by_a_month_without_the_old_rows(spark, sf_small):
+    rows = feat.add_calendar(solar.forward_fill(spark, sf_small))
+    later = F.col("ts") >= F.lit("2025-03-01").cast("timestamp_ntz")
+    stored = feat.profile_sketches(rows.where(~later))
+    grown = feat.profile_from_sketches(stored.unionByName(feat.profile_sketches(rows.where(later)))).toPandas()
+    power = rows.toPandas().groupby(["plant", "season", "hour"])["power_mwh"].apply(lambda x: x.to_numpy())
+    assert len(grown) == len(power)
+    for r in grown.itertuples():
+        own = power[r.plant, r.season, r.hour]
+        assert r.seasonal_hourly_mean == pytest.approx(own.mean())
+        for value, rank in ((r.seasonal_hourly_q25, 0.25), (r.seasonal_hourly_median, 0.5), (r.seasonal_hourly_q75, 0.75)):
+            assert (own < value).mean() - 0.02 <= rank <= (own <= value).mean() + 0.02

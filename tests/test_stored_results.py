@@ -8,6 +8,7 @@ import pytest
 
 from solvolt.plans import charging, reports, solar, stored_results
 from solvolt.session import shared_dir
+from tests.oracle import assert_same
 
 CASES = [
     (stored_results.hourly_generation, {"hourly_generation": solar.ingest_generation, "quarantine": solar.generation_quarantine}),
@@ -30,5 +31,7 @@ def test_stored_tables_hold_the_whole_result(spark, sf_small, job, tables):
     for name, source in tables.items():
         stored, want = spark.read.parquet(f"{out}/{name}"), source(spark, sf_small)
         assert stored.columns == want.columns
-        assert stored.count() == want.count() > 0
+        exact = [name for name, kind in want.dtypes if kind != "double"]
+        assert_same(stored, want.toPandas(), exact)
+        assert stored.count() > 0
     assert returned.count() == spark.read.parquet(f"{out}/{job.__name__}").count()
