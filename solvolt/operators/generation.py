@@ -8,7 +8,7 @@ week's file. The latest delivery (greatest file base name) wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvolt.functions.text import base_name, iso_date, strip_label
@@ -86,6 +86,22 @@ def ingest_generation(gen: DataFrame, sites: DataFrame) -> DataFrame:
     return hourly.select("plant", "ts", "power_mwh", "src_file")
 
 
+def generation_versions(gen: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every value that a plant-hour ever had, with the delivery that brought it and the one that changed it.
+
+    A delivery is all rows of one file base name. ``valid_to`` is NULL for
+    values that still hold. One shuffle by plant and day serves all steps.
+    """
+    kept = classify_rows(gen, sites).where(F.col("reject_reason").isNull())
+    delivered = kept.groupBy(F.col("plant_label").alias("plant"), F.col("day_date").alias("day"), base_name(F.col("src_file")).alias("valid_from"))
+    wide = delivered.agg(*[F.max(name).alias(name) for name in HOUR_COLUMNS]).repartition("plant", "day")
+    order = Window.partitionBy("plant", "day", "hour").orderBy("valid_from")
+    hours = hours_to_rows(wide.withColumn("_date", F.col("day")), "_date", ["plant", "day", "valid_from"])
+    value = F.struct("power_mwh")
+    changed = hours.withColumn("before", F.lag(value).over(order)).where(F.col("before").isNull() | ~F.col("before").eqNullSafe(value))
+    return changed.select("plant", "ts", "power_mwh", "valid_from", F.lead("valid_from").over(order).alias("valid_to"))
+
+
 def unpivot_hours(gen: DataFrame) -> DataFrame:
     """Every delivered row as 24 hour-ending rows, labels and days as delivered."""
     with_day = gen.withColumn("_date", iso_date(F.col("day")))

@@ -50,13 +50,32 @@ def coverage_gaps(generation: DataFrame, weather: DataFrame, sites: DataFrame) -
     return runs.groupBy("plant", *names, "others").agg(*ends).select("plant", "start_ts", "end_ts", "hours", *names)
 
 
+def _month_begun(ts: Column) -> Column:
+    """The month, yyyy-MM, in which the hour ending at ``ts`` began."""
+    return F.date_format(ts - F.expr("INTERVAL 1 HOUR"), "yyyy-MM")
+
+
+def performance_ratios(hourly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Energy per plant and month against what the measured sunlight allows, and against the month's typical plant.
+
+    Only hours with both an output value and sunlight count, outages included. A
+    plant gives its full capacity at 1 kW/m², which is 3.6 MJ/m² in an hour.
+    """
+    lit = hourly.where("power_mwh IS NOT NULL AND irradiance_mj > 0")
+    months = lit.groupBy("plant", _month_begun(F.col("ts")).alias("month")).agg(F.sum("power_mwh").alias("energy_mwh"), F.sum("irradiance_mj").alias("light"))
+    allowed = months.join(sites.select("plant", "capacity_mw"), "plant").withColumn("expected_mwh", F.col("capacity_mw") * F.col("light") / 3.6)
+    ratios = allowed.withColumn("performance_ratio", F.try_divide("energy_mwh", "expected_mwh"))
+    typical = F.median("performance_ratio").over(Window.partitionBy("month"))
+    return ratios.select("plant", "month", "energy_mwh", "expected_mwh", "performance_ratio", F.try_divide("performance_ratio", typical).alias("relative_ratio"))
+
+
 def monthly_energy(generation: DataFrame, sites: DataFrame) -> DataFrame:
     """Energy, measured hours and capacity factor per plant and month, and per month for all plants (plant NULL).
 
     An hour belongs to the month in which it began. Hours without a value count
     for nothing, neither as energy nor as capacity.
     """
-    month = F.date_format(F.col("ts") - F.expr("INTERVAL 1 HOUR"), "yyyy-MM").alias("month")
+    month = _month_begun(F.col("ts")).alias("month")
     hours = generation.join(sites.select("plant", "capacity_mw"), "plant", "left").select("plant", month, "power_mwh", "capacity_mw")
     capacity: Column = F.sum(F.when(F.col("power_mwh").isNotNull(), F.col("capacity_mw")))
     plants = hours.groupBy("plant", "month").agg(F.sum("power_mwh").alias("energy"), F.count("power_mwh").alias("measured"), capacity.alias("capacity"))

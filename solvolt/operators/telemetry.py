@@ -170,6 +170,23 @@ def estimate_accuracy(analysed: DataFrame) -> DataFrame:
     )
 
 
+def capacity_estimates(stepped: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The cell's real capacity per session: the charge moved between its first and last measured charge state.
+
+    ``stepped`` are distinct samples with their interval ``dt``. A missing current
+    moves nothing. Sessions with fewer than two measurements have no row.
+    """
+    reading = F.struct("seq", "soc")
+    measured = stepped.where(F.col("soc").isNotNull()).groupBy(*KEYS).agg(F.min(reading).alias("first"), F.max(reading).alias("last")).where("first.seq < last.seq")
+    between = stepped.join(measured, KEYS).where("seq > first.seq AND seq <= last.seq")
+    moved = between.groupBy(*KEYS).agg(
+        F.any_value(F.col("last.soc") - F.col("first.soc")).alias("soc_change"),
+        F.coalesce(F.sum(F.col("current_a") * F.col("dt") / 3600), F.lit(0.0)).alias("charge_ah"),
+    )
+    sized = attach_settings(moved, sessions).withColumn("measured_capacity_ah", F.try_divide("charge_ah", "soc_change"))
+    return sized.select(*KEYS, "soc_change", "charge_ah", "measured_capacity_ah", F.try_divide("measured_capacity_ah", "capacity_ah").alias("capacity_ratio"))
+
+
 def charger_summary(sessions_summary: DataFrame) -> DataFrame:
     """Per charger: sessions, samples, full sessions and violations, with a violation rate."""
     agg = sessions_summary.groupBy("charger_id").agg(

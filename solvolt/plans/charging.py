@@ -52,10 +52,14 @@ def soc_from_ocv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _samples(spark, data_dir).select("session_id", "seq", "voltage_v", bat.ocv_soc(F.col("voltage_v")).alias("ocv_soc"))
 
 
+def _stepped(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    samples = previous_times(_samples(spark, data_dir).select("session_id", "seq", "time_s", *columns))
+    return samples.withColumn("dt", bat.guarded_step(F.col("time_s") - F.col("prev_time"))).drop("prev_time")
+
+
 def sample_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds since each session's previous sample; zero or backward steps become 0.01."""
-    samples = previous_times(_samples(spark, data_dir).select("session_id", "seq", "time_s"))
-    return samples.select("session_id", "seq", "time_s", bat.guarded_step(F.col("time_s") - F.col("prev_time")).alias("dt"))
+    return _stepped(spark, data_dir)
 
 
 def coulomb_soc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +148,8 @@ def charger_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def soc_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session with measured charge: how far the estimate is off, on average, at most and at the end."""
     return tel.estimate_accuracy(_analysed(spark, data_dir))
+
+
+def cell_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session with measured charge: the cell's real capacity, and its ratio to the setting."""
+    return tel.capacity_estimates(_stepped(spark, data_dir, "current_a", "soc"), _sessions(spark, data_dir))

@@ -39,6 +39,12 @@ def generation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return gen_ops.quarantined_rows(gen, sites)
 
 
+def generation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value ever delivered for a plant-hour and the deliveries between which it held."""
+    gen, sites = _tables(spark, data_dir, "gen_daily", "plant_sites")
+    return gen_ops.generation_versions(gen, sites)
+
+
 def unpivot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered generation row as 24 hour-ending rows."""
     (gen,) = _tables(spark, data_dir, "gen_daily")
@@ -280,3 +286,9 @@ def monthly_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy and capacity factor per month, of every plant and of all together."""
     (sites,) = _tables(spark, data_dir, "plant_sites")
     return plant_events.monthly_energy(ingest_generation(spark, data_dir), sites)
+
+
+def performance_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and month, the share of the energy that the measured sunlight allows."""
+    (sites,) = _tables(spark, data_dir, "plant_sites")
+    return plant_events.performance_ratios(build_hourly_table(spark, data_dir), sites)

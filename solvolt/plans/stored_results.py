@@ -27,6 +27,11 @@ def hourly_generation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _written(spark, out_dir, "hourly_generation", hourly_generation=rows, quarantine=rejected)
 
 
+def generation_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every value ever delivered for a plant-hour, to look up what was known after any delivery."""
+    return _written(spark, out_dir, "generation_history", generation_history=solar.generation_versions(spark, data_dir))
+
+
 def hourly_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One weather row per station and hour."""
     return _written(spark, out_dir, "hourly_weather", hourly_weather=solar.ingest_weather(spark, data_dir))

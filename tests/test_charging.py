@@ -168,3 +168,28 @@ def test_intervals_reach_over_chunks(spark):
     samples = random_sessions(spark, [60, 5], 4).select("session_id", "seq", "time_s")
     got = previous_times(samples, 4).toPandas().sort_values(["session_id", "seq"])
     assert got["prev_time"].fillna(-1).tolist() == got.groupby("session_id")["time_s"].shift().fillna(-1).tolist()
+
+
+def test_capacity_from_moved_charge(spark):
+    rows = [(1, 0, 0.0, 9.0, None), (1, 1, 0.0, 9.0, 0.4), (1, 2, 720.0, 1.1, None), (1, 3, 0.01, None, None), (1, 4, 720.0, 1.1, 0.6), (1, 5, 720.0, 1.1, None)]
+    rows += [(2, 0, None, 1.0, 0.5), (2, 1, 3600.0, -1.0, 0.5), (3, 0, None, 1.0, 0.5), (4, 0, None, 1.0, 0.2), (4, 1, 10.0, None, 0.3)]
+    stepped = spark.createDataFrame(rows, "session_id long, seq long, dt double, current_a double, soc double")
+    got = {r.session_id: tuple(r)[1:] for r in tel.capacity_estimates(stepped, made.session_frame(spark)).collect()}
+    assert got.keys() == {1, 2, 4}
+    assert got[1] == pytest.approx((0.2, 0.44, 2.2, 1.0))
+    assert got[2] == (0.0, -1.0, None, None) and got[4][1:] == (0.0, 0.0, 0.0)
+
+
+def test_capacity_estimates_of_all_sessions(spark, sf_medium):
+    samples = charging.ingest_charge_log(spark, sf_medium).toPandas().sort_values(["session_id", "seq"])
+    step = samples.groupby("session_id")["time_s"].diff()
+    samples["ah"] = (samples["current_a"] * step.where(~(step <= 0), 0.01) / 3600).fillna(0.0)
+    want = {}
+    for session, own in samples.groupby("session_id"):
+        measured = own.dropna(subset=["soc"])
+        if len(measured) > 1:
+            low, high = measured["seq"].iloc[[0, -1]]
+            want[session] = (measured["soc"].iloc[-1] - measured["soc"].iloc[0], own["ah"][(own["seq"] > low) & (own["seq"] <= high)].sum())
+    got = {r.session_id: (r.soc_change, r.charge_ah) for r in charging.cell_capacity_estimate(spark, sf_medium).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)

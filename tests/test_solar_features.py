@@ -159,3 +159,15 @@ def test_profile_grows_by_a_month_without_the_old_rows(spark, sf_small):
         assert r.seasonal_hourly_mean == pytest.approx(own.mean())
         for value, rank in ((r.seasonal_hourly_q25, 0.25), (r.seasonal_hourly_median, 0.5), (r.seasonal_hourly_q75, 0.75)):
             assert (own < value).mean() - 0.02 <= rank <= (own <= value).mean() + 0.02
+
+
+def test_performance_against_the_sunlight_and_the_other_plants(spark):
+    last, first = dt.datetime(2024, 7, 1), dt.datetime(2024, 6, 30, 10)
+    rows = [("P", first, 1.0, 3.6), ("P", hour(0), None, 1.8), ("P", last, 0.2, 1.8), ("P", hour(1), 9.0, 0.0), ("P", hour(2), 9.0, None)]
+    rows = [*rows, *[(plant, first, energy, 3.6) for plant, energy in (("Q", 0.8), ("R", 0.0), ("Z", 1.0))]]
+    table = spark.createDataFrame(rows, "plant string, ts timestamp_ntz, power_mwh double, irradiance_mj double")
+    capacities = spark.createDataFrame([("P", 2.0), ("Q", 1.0), ("R", 1.0), ("Z", 0.0)], "plant string, capacity_mw double")
+    got = {r.plant: tuple(r)[1:] for r in plant_events.performance_ratios(table, capacities).collect()}
+    assert got["P"] == ("2024-06", pytest.approx(1.2), pytest.approx(3.0), pytest.approx(0.4), pytest.approx(1.0))
+    assert got["Q"][3:] == (pytest.approx(0.8), pytest.approx(2.0)) and got["R"][3:] == (0.0, 0.0)
+    assert got["Z"] == ("2024-06", 1.0, 0.0, None, None)
