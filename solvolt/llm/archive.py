@@ -29,6 +29,9 @@ ARCHIVE_BYTES = 1 << 28
 #: Neighbouring records are read together up to this gap and this total size.
 GAP_BYTES = 1 << 16
 READ_BYTES = 1 << 23
+#: Bytes of compressed records that a reading task is meant for, and that are worth a task of their own.
+TASK_BYTES = 1 << 27
+LEAST_TASK_BYTES = 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:x-page:"
 
@@ -128,13 +131,19 @@ def _runs(places: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
         yield run
 
 
+def _read_tasks(index: DataFrame) -> int:
+    """Tasks for reading the listed records: every core gets some, unless that is too little, and none gets too much."""
+    listed = index.agg(F.sum("length")).first()[0] or 0
+    return max(1, listed // TASK_BYTES, min(listed // LEAST_TASK_BYTES, index.sparkSession.sparkContext.defaultParallelism))
+
+
 def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     """Read the records that ``index`` lists: ids, URL, payload size and digest, type, and the text if wanted.
 
     The index may be any selection of rows. Size and digest of a response come
     from the payload as read; those of a revisit from its header, its text is NULL.
     """
-    ordered = index.select("archive", "offset", "length").repartitionByRange(F.col("archive"), F.col("offset")).sortWithinPartitions("archive", "offset")
+    ordered = index.select("archive", "offset", "length").repartitionByRange(_read_tasks(index), F.col("archive"), F.col("offset")).sortWithinPartitions("archive", "offset")
     schema = RECORD.append(pa.field("payload", pa.string())) if payloads else RECORD
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -230,3 +230,13 @@ def test_contamination_equals_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_contamination(table, benchmark).collect()} == want
     kept = decontamination.drop_contaminated(table, benchmark)
     assert {r.doc_id for r in kept.select(F.col("doc_id")).collect()} == {d for d, _, _ in docs} - {d for d, _ in want}
+
+
+def test_archives_are_read_in_tasks_sized_by_bytes(spark, monkeypatch):
+    rows = spark.createDataFrame([(k, None, f"page {k}") for k in range(40)], "page_id long, url string, html string")
+    index = archive.write_archives(rows)
+    assert archive._read_tasks(index) == 1 and archive._read_tasks(index.limit(0)) == 1
+    monkeypatch.setattr(archive, "LEAST_TASK_BYTES", 1000)
+    read = archive.read_records(index)
+    assert read.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+    assert {r.page_id: r.payload for r in read.collect()} == {k: f"page {k}" for k in range(40)}
