@@ -166,7 +166,9 @@ def _rare_meetings(crowd: DataFrame, sets: DataFrame) -> DataFrame:
     Shingles that components share are put in one order, the rarest first. From
     the first shingle that two sets have in common, each must have as many left
     as they need to share. So a common template, which comes last, brings only
-    those together that it makes similar enough by itself.
+    those together that it makes similar enough by itself. Shingles with the same
+    holders, such as those of one passage, bring the same pairs together and are
+    joined as one.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,15 +180,16 @@ def _rare_meetings(crowd: DataFrame, sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(part.column(k).take(at) for k in range(3)), pa.array(np.concatenate(found))], ["node", "component", "size", "shingle"])
 
     held = crowd.join(sets, "node").select("node", "component", "n_shingles", "shingles").mapInArrow(spread, "node long, component long, size long, shingle long")
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    ranked = held.join(shared.select("shingle", "holders"), "shingle").withColumn("left", left)
-    ranked = stored(ranked.where(f"100 * left >= {LEAST_PERCENT} * size").select("shingle", "node", "component", "size", "left"), "rare-shingles")
+    holders = F.bit_xor(F.xxhash64("node")).alias("held_by")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), holders, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "held_by", "shingle"))
+    ranked = held.join(shared.select("shingle", "holders", "held_by"), "shingle").withColumn("left", left).where(f"100 * left >= {LEAST_PERCENT} * size")
+    ranked = stored(ranked.groupBy("node", "component", "size", "held_by").agg(F.max("left").alias("left")), "rare-shingles")
     # Of two similar sets, the smaller one shares the larger part of itself.
     smaller = ranked.where(f"{100 + LEAST_PERCENT} * left >= {2 * LEAST_PERCENT} * size")
     enough = f"""x.component != y.component AND (x.size < y.size OR x.size = y.size AND x.node < y.node)
         AND {100 + LEAST_PERCENT} * least(x.left, y.left) >= {LEAST_PERCENT} * (x.size + y.size)"""
-    met = smaller.alias("x").join(ranked.alias("y"), F.expr(f"x.shingle = y.shingle AND {enough}"))
+    met = smaller.alias("x").join(ranked.alias("y"), F.expr(f"x.held_by = y.held_by AND {enough}"))
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
