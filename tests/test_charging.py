@@ -164,6 +164,14 @@ def test_chunks_of_a_session_give_what_one_pass_gives(spark, span):
         assert np.allclose(own["estimated_soc"], loop_clamp(known.iloc[0] if len(known) else 0.0, steps), rtol=0, atol=1e-9)
 
 
+def test_samples_move_once_for_the_whole_analysis(spark):
+    samples = tel.dedupe_samples(made.log_frame(spark, made.made_up_samples()))
+    analysed = tel.analyse(samples, made.session_frame(spark).hint("broadcast"))
+    plan = analysed._jdf.queryExecution().executedPlan().toString()
+    assert "charge-samples" not in plan
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "chunk" in line]) == 1
+
+
 def test_intervals_reach_over_chunks(spark):
     samples = random_sessions(spark, [60, 5], 4).select("session_id", "seq", "time_s")
     got = previous_times(samples, 4).toPandas().sort_values(["session_id", "seq"])
