@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from solvolt.plans import charging, reports, solar, stored_results
-from solvolt.session import shared_dir
+from solvolt.session import configure, shared_dir
 from tests.oracle import assert_same
 
 CASES = [
@@ -35,3 +35,9 @@ def test_stored_tables_hold_the_whole_result(spark, sf_small, job, tables):
         assert_same(stored, want.toPandas(), exact)
         assert stored.count() > 0
     assert returned.count() == spark.read.parquet(f"{out}/{job.__name__}").count()
+
+
+def test_shuffle_partitions_stay_small(spark):
+    # Sorting and joining hours takes some forty times their compressed size.
+    configure(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
