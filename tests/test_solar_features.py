@@ -171,3 +171,15 @@ def test_performance_against_the_sunlight_and_the_other_plants(spark):
     assert got["P"] == ("2024-06", pytest.approx(1.2), pytest.approx(3.0), pytest.approx(0.4), pytest.approx(1.0))
     assert got["Q"][3:] == (pytest.approx(0.8), pytest.approx(2.0)) and got["R"][3:] == (0.0, 0.0)
     assert got["Z"] == ("2024-06", 1.0, 0.0, None, None)
+
+
+def test_profile_of_own_rows_needs_no_second_pass(spark, hourly, sites):
+    """Each row gets what a join with the profile would give, while its series is read once."""
+    hours = spark.range(400).selectExpr("concat('p', id % 2) AS plant", "id % 4 AS season", "id div 4 % 3 AS hour", "IF(id % 7 = 0, NULL, sqrt(id)) AS power_mwh")
+    rows = feat.add_profile(hours)
+    joined = feat.join_profile(hours, feat.seasonal_profile(hours)).select(*rows.columns)
+    rounded = [F.round(c, 9).alias(c) if c in feat.PROFILE_COLUMNS else F.col(c) for c in rows.columns]
+    assert rows.select(*rounded).exceptAll(joined.select(*rounded)).isEmpty() and rows.count() == 400
+
+    table = feat.feature_table(hourly.alias("series_read"), sites, spark.createDataFrame([], "ts timestamp_ntz"))
+    assert table._jdf.queryExecution().analyzed().toString().count("SubqueryAlias series_read") == 1
