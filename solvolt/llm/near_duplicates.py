@@ -9,11 +9,11 @@ For a pair that met, the likelihood of all its registers together rules out
 what is clearly no duplicate, and the rest is compared shingle by shingle.
 
 A bucket is never gathered: its rows lie sorted over as many tasks as needed. Each
-row first meets the most copied text of its bucket. Further searches sort buckets
-by other registers and compare neighbours that are not connected yet, until a
-search finds no new link. What large buckets then still hold apart, such as pages
-with one long template in common, is joined exactly on the shingles that few
-documents share.
+row first meets the most copied text of its bucket. Then small buckets are compared
+whole, once. Large ones are sorted by other registers, a share of them per search, and
+neighbours that are not connected yet are compared, for as long as this links many. What
+large buckets then still hold apart, such as pages with one long template in common, is
+joined exactly on the shingles that few documents share.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ RATE = 20.0
 #: Rows compared with each row of a bucket: all in buckets up to WHOLE rows, else the nearest NEIGHBOURS on either side.
 WHOLE = 16
 NEIGHBOURS = 2
+#: A search looks through the large buckets of every fourth band; one that links fewer than a hundredth of the nodes is the last.
+BAND_STEP = 4
+FEW_LINKS = 0.01
 #: Bits of the bitmap that picks the texts worth shuffling: 8 MB at any corpus size.
 PICKED_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
@@ -126,31 +129,39 @@ def _hub_meetings(nodes: DataFrame) -> DataFrame:
 
 
 def _neighbour_meetings(nodes: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs (a, b) of unconnected nodes close to each other in a bucket; ``turn`` chooses the order inside buckets."""
+    """Distinct pairs (a, b) of unconnected nodes close to each other in a bucket.
+
+    ``turn`` chooses the large buckets and the order inside them. Small buckets
+    are compared whole in turn 1, so later turns leave them out.
+    """
     width = 2 * BAND_REGISTERS
     tail = F.expr(f"substring(concat(registers, registers), {width} * ((band + {2 * turn - 1}) % {BANDS}) + 1, {2 * width})").alias("tail")
-    ordered = _bucket_rows(nodes, tail, "node", "component").repartitionByRange("bucket", "tail", "node").sortWithinPartitions("bucket", "tail", "node")
+    chosen = F.expr(f"CAST(band % {BAND_STEP} = {turn % BAND_STEP} AS LONG)").alias("chosen")
+    rows = _bucket_rows(nodes, tail, "node", "component", chosen)
+    rows = rows if turn == 1 else rows.where("chosen = 1")
+    ordered = rows.repartitionByRange("bucket", "tail", "node").sortWithinPartitions("bucket", "tail", "node")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
+        held = np.zeros((4, 0), np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             old = held.shape[1]
-            bucket, node, component = table = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
+            bucket, node, component, chosen = table = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
             first = np.concatenate([[True], bucket[1:] != bucket[:-1]])
             small = np.diff(np.append(np.flatnonzero(first), len(bucket)))[np.cumsum(first) - 1] <= WHOLE
             a, b = [], []
             for lag in range(1, min(WHOLE, len(bucket))):
                 at = np.arange(max(old - lag, 0), len(bucket) - lag)
-                at = at[(bucket[at + lag] == bucket[at]) & (component[at + lag] != component[at]) & (small[at] | (lag <= NEIGHBOURS))]
+                wanted = np.where(small[at], turn == 1, (chosen[at] == 1) & (lag <= NEIGHBOURS))
+                at = at[(bucket[at + lag] == bucket[at]) & (component[at + lag] != component[at]) & wanted]
                 a.append(node[at])
                 b.append(node[at + lag])
             held = table[:, -WHOLE + 1 :]
             if a:
                 yield _pairs(np.concatenate(a), np.concatenate(b))
 
-    return ordered.select("bucket", "node", "component").mapInArrow(meet, "a long, b long").distinct()
+    return ordered.select("bucket", "node", "component", "chosen").mapInArrow(meet, "a long, b long").distinct()
 
 
 def _crowded(nodes: DataFrame) -> DataFrame:
@@ -308,9 +319,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     labels, turn = social.select("node", F.col("node").alias("component")), 0
     while True:
         new = stored(_verified(_likely(meetings, social), sets), "links")
-        if turn and new.isEmpty():
+        found = new.count()
+        if found:
+            labels = _joined_labels(labels, new)
+        if turn and found <= FEW_LINKS * social.count():
             break
-        labels = _joined_labels(labels, new)
         turn += 1
         met = meetings if turn == 1 else met.union(meetings)
         meetings = stored(_neighbour_meetings(social.join(labels, "node"), turn).join(met, ["a", "b"], "left_anti"), "meetings")

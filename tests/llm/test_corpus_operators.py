@@ -192,6 +192,21 @@ def test_near_duplicates_among_thousands_of_pages_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(4000)}
 
 
+def test_neighbours_in_large_groups_are_few_and_small_groups_are_compared_once(spark):
+    """80 rows share every third band: twelve large buckets. Three more rows share them all."""
+    random = np.random.default_rng(5)
+    sketches = random.integers(0, 1 << 16, (83, near_duplicates.BANDS, near_duplicates.BAND_REGISTERS)).astype("<u2")
+    sketches[:80, ::3] = sketches[0, ::3]
+    sketches[80:] = sketches[80]
+    rows = [(i, i, bytearray(sketch.tobytes())) for i, sketch in enumerate(sketches)]
+    nodes = spark.createDataFrame(rows, "node long, component long, registers binary")
+    first, second = ([tuple(pair) for pair in near_duplicates._neighbour_meetings(nodes, turn).collect()] for turn in (1, 2))
+    small = {(80, 81), (80, 82), (81, 82)}
+    assert small <= set(first) and small.isdisjoint(second)
+    per_row = near_duplicates.NEIGHBOURS * near_duplicates.BANDS // 3 // near_duplicates.BAND_STEP
+    assert 80 < len(first) - len(small) <= 80 * per_row and 80 < len(second) <= 80 * per_row
+
+
 def test_sketches_merge_and_estimate():
     rng = np.random.default_rng(9)
     a, b = rng.integers(0, 1 << 63, (2, 400), dtype=np.uint64)
