@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvolt.functions import battery as bat
+from solvolt.session import written
 
 CHARGING = [bat.CC, bat.TRANSITION, bat.CV]
 #: Before and after the voltage limit is reached: the time of a whole charge at nominal current, and of the missing
@@ -19,9 +20,10 @@ def early_sessions(samples: DataFrame, train_percent: int = 80) -> DataFrame:
     """(session_id, early) per session: whether it is among the first ``train_percent`` by start, ties by id.
 
     The last early session is looked up within its day, found by the counts of
-    all days, so that no task sorts all sessions.
+    all days, so that no task sorts all sessions. The starts are stored: of a table
+    Spark knows the size, and need not shuffle all samples to join a small one.
     """
-    starts = samples.groupBy("session_id").agg(F.min_by(F.unix_micros("ts"), "seq").alias("started"))
+    starts = written(samples.groupBy("session_id").agg(F.min_by(F.unix_micros("ts"), "seq").alias("started")), "session-starts")
     day = F.expr(f"started div {MICROS_PER_DAY}")
     days = starts.groupBy(day.alias("day")).agg(F.count("*").alias("sessions")).orderBy("day").collect()
     left = sum(row["sessions"] for row in days) * train_percent // 100
@@ -36,7 +38,7 @@ def early_sessions(samples: DataFrame, train_percent: int = 80) -> DataFrame:
 
 def time_terms(analysed: DataFrame) -> DataFrame:
     """(session_id, seq, actual_s, terms) for every charging sample; ``actual_s`` is NULL if the session never gets full."""
-    full = analysed.where(F.col("state") == bat.FULL).groupBy("session_id").agg(F.min_by("time_s", "seq").alias("full_s"))
+    full = written(analysed.where(F.col("state") == bat.FULL).groupBy("session_id").agg(F.min_by("time_s", "seq").alias("full_s")), "full-charges")
     nominal = F.when(F.col("max_current_a") > 0, F.col("max_current_a")).otherwise(bat.DEFAULT_MAX_CURRENT_A)
     whole = F.col("capacity_ah") * 3600 / nominal
     missing = whole * (1 - F.col("estimated_soc"))

@@ -80,6 +80,15 @@ def test_early_sessions_break_ties_by_id(spark):
     assert {r["session_id"] for r in got if r["early"]} == {5, 4, 1, 2}
 
 
+def test_samples_are_not_shuffled_to_meet_few_sessions(spark):
+    columns = {c: F.col("id").cast("double") for c in ("time_s", "current_a", "max_current_a", "capacity_ah", "estimated_soc")}
+    fixed = {"session_id": F.col("id") % 3, "seq": F.col("id"), "ts": F.timestamp_seconds("id"), "state": F.when(F.col("id") < 1_900_000, "CHARGING_CC").otherwise("FULL")}
+    samples = spark.range(2_000_000).select(*[value.alias(name) for name, value in (columns | fixed).items()])
+    rows = charge_time.time_terms(samples).join(charge_time.early_sessions(samples), "session_id")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plan
+
+
 def test_saved_weights_forecast_new_rows(spark, tmp_path):
     rows = spark.createDataFrame([(1.0, 0.0, 0.0, 2.0), (0.0, 1.0, 0.0, 3.0), (2.0, 1.0, 0.0, 7.0)], "a double, b double, never double, target double")
     path = forecasts.fit_weights(rows, ["a", "b", "never"], str(tmp_path / "model"))
